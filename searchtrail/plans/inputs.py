@@ -35,6 +35,16 @@ class Activity:
                for kind, table in topics.TABLE_OF_KIND.items()}
         return cls(raw)
 
+    @classmethod
+    def from_decoded(cls, spark: SparkSession, folder: str, raw: dict | None = None) -> "Activity":
+        """Activity whose decoded streams are tables written earlier under ``folder``
+        (one sub-folder per topic table name). Reading them back cuts the lineage
+        to the JSON parsing."""
+        act = cls(dict(raw or {}))
+        for kind, table in topics.TABLE_OF_KIND.items():
+            act._cache[kind] = spark.read.parquet(f"{folder.rstrip('/')}/{table}")
+        return act
+
     def decoded(self, kind: str) -> DataFrame:
         if kind not in self._cache:
             self._cache[kind] = topics.decode_topic(self.raw[kind], topics.SPECS[kind])
