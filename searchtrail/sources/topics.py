@@ -129,6 +129,15 @@ def decoded_columns(spec: TopicSpec) -> list[str]:
     return base + [out_name for _, out_name, _ in spec.fields]
 
 
+def decoded_schema(spec: TopicSpec) -> T.StructType:
+    """Schema of the decoded rows of one topic."""
+    types = {"user_id": T.StringType(), "study_id": T.StringType(), "url": T.StringType(),
+             "event_ms": T.LongType(), "record_ms": T.LongType(), "partition": T.IntegerType(),
+             "offset": T.LongType()}
+    types.update({out: typ for _, out, typ in spec.fields})
+    return T.StructType([T.StructField(c, types[c]) for c in decoded_columns(spec)])
+
+
 def decode_topic(raw: DataFrame, spec: TopicSpec) -> DataFrame:
     """Valid records of one topic as typed rows, each (partition, offset) once."""
     parsed = parse_topic(raw, spec).where("valid")
