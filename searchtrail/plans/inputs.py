@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,12 +29,21 @@ class Activity:
 
     raw: dict
     _cache: dict = field(default_factory=dict)
+    materialize: bool = False
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> "Activity":
+    def from_folder(cls, spark: SparkSession, folder: str, materialize: bool = False) -> "Activity":
+        """Activity over the topic tables ``<folder>/<table>.parquet``.
+
+        With ``materialize`` each decoded stream is persisted (memory, then local
+        disk) the first time it is used, so the JSON is parsed once however many
+        metrics of the job read the stream; Spark's block locks keep concurrent
+        stages from parsing the same partition twice. Jobs that run for long write
+        the decoded tables instead (see ``from_decoded``).
+        """
         raw = {kind: topics.read_topic(spark, table_path(folder, table))
                for kind, table in topics.TABLE_OF_KIND.items()}
-        return cls(raw)
+        return cls(raw, materialize=materialize)
 
     @classmethod
     def from_decoded(cls, spark: SparkSession, folder: str, raw: dict | None = None) -> "Activity":
@@ -47,7 +57,10 @@ class Activity:
 
     def decoded(self, kind: str) -> DataFrame:
         if kind not in self._cache:
-            self._cache[kind] = topics.decode_topic(self.raw[kind], topics.SPECS[kind])
+            df = topics.decode_topic(self.raw[kind], topics.SPECS[kind])
+            if self.materialize:
+                df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            self._cache[kind] = df
         return self._cache[kind]
 
     @property

@@ -16,7 +16,7 @@ from .inputs import Activity, table_path
 
 
 def _act(spark: SparkSession, folder: str) -> Activity:
-    return Activity.from_folder(spark, folder)
+    return Activity.from_folder(spark, folder, materialize=True)
 
 
 def _raw(spark: SparkSession, folder: str, table: str) -> DataFrame:

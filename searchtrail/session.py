@@ -50,6 +50,8 @@ def shared_dir(spark: SparkSession) -> str:
     """
     current = spark.conf.get(CHECKPOINT_KEY, None)
     if current:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(current.rstrip("/") + "/rdd")
         return current.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):

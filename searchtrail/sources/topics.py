@@ -69,6 +69,22 @@ def _body_schema(spec: TopicSpec) -> T.StructType:
                         + [T.StructField("_corrupt", T.StringType())])
 
 
+def spread_for_parsing(raw: DataFrame) -> DataFrame:
+    """Spread a scan of fewer splits than the cluster has cores before parsing.
+
+    JSON parsing is the costly step and runs where the rows are read. A large
+    table arrives in many splits and is parsed in place; a table of a few
+    unsplittable files would be parsed by a few tasks, so it is first spread
+    round-robin over the default parallelism.
+    """
+    if raw.isStreaming:
+        return raw
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() * 2 <= cores:
+        return raw.repartition(cores)
+    return raw
+
+
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported topic table (parquet with Kafka's columns)."""
     return spark.read.parquet(path)
@@ -81,7 +97,7 @@ def parse_topic(raw: DataFrame, spec: TopicSpec) -> DataFrame:
     """
     body = F.from_json(F.col("value"), _body_schema(spec),
                        {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
-    parsed = raw.where(F.col("value").isNotNull()).withColumn("_j", body)
+    parsed = spread_for_parsing(raw.where(F.col("value").isNotNull())).withColumn("_j", body)
     env = F.col("_j.payload").isNotNull()
 
     def field(name: str) -> Column:
