@@ -9,10 +9,8 @@ parameter.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..operators.sequence import DEFAULT_BUCKET_MS, Lag, RunningSum, scan
 from ..operators.toggles import STREAM_ORDER
@@ -24,13 +22,6 @@ MAX_AGE_MS = 3_600_000
 AS_OF_MS = 1774828800000
 EXPIRING_TYPES = ["totalcover", "bmrelevant", "precision", "writingtime", "pagestay"]
 
-_ACCEPTED_SCHEMA = T.StructType([T.StructField("user_id", T.StringType()),
-                                 T.StructField("url", T.StringType()),
-                                 T.StructField("event_ms", T.LongType()),
-                                 T.StructField("partition", T.IntegerType()),
-                                 T.StructField("offset", T.LongType())])
-
-
 def _idle_runs(df: DataFrame, keys: list[str], order: list[str], time_col: str, max_age_ms: int,
                bucket_ms: int) -> DataFrame:
     """Number the runs of each key: a run starts at the key's first row and at every
@@ -49,23 +40,34 @@ def dedup_with_ttl(rows: DataFrame, max_age_ms: int = MAX_AGE_MS,
 
     Acceptance is a recurrence (each accepted row sets the next cut-off), which no
     window function expresses. The sequence is first cut into idle runs, whose
-    first rows are always accepted and which are independent of each other; only
-    inside a run does a grouped pandas function walk the rows in order.
+    first rows are always accepted and which are independent of each other. A run
+    no longer than the age accepts only its first row, found by an aggregate; only
+    the rows of longer runs are walked in order, by a JVM-side ``aggregate`` over
+    the run's sorted times that keeps at most one accepted row per age interval.
     """
     base = rows.select("user_id", "url", "event_ms", "partition", "offset")
+    keys = ["user_id", "url", "run"]
     runs = _idle_runs(base, ["user_id", "url"], STREAM_ORDER, "event_ms", max_age_ms, bucket_ms)
-
-    def accept_within_run(pdf: pd.DataFrame) -> pd.DataFrame:
-        # Defined here so that it ships to executors by value, with no import of this package.
-        pdf = pdf.sort_values(["event_ms", "partition", "offset"], kind="mergesort")
-        keep, last = [], None
-        for i, t in enumerate(pdf["event_ms"].to_numpy()):
-            if last is None or t - last > max_age_ms:
-                keep.append(i)
-                last = t
-        return pdf.iloc[keep][["user_id", "url", "event_ms", "partition", "offset"]]
-
-    return runs.groupBy("user_id", "url", "run").applyInPandas(accept_within_run, _ACCEPTED_SCHEMA)
+    spans = runs.groupBy(*keys).agg(
+        F.min(F.struct("event_ms", "partition", "offset")).alias("_first"),
+        (F.max("event_ms") - F.min("event_ms")).alias("_span"))
+    short = spans.where(F.col("_span") <= max_age_ms).select(
+        "user_id", "url", "_first.event_ms", "_first.partition", "_first.offset")
+    long_runs = runs.join(spans.where(F.col("_span") > max_age_ms).select(*keys), keys, "left_semi")
+
+    seq = F.sort_array(F.collect_list(F.struct("event_ms", "partition", "offset")))
+    start = F.struct(F.lit(None).cast("long").alias("last"),
+                     F.array().cast("array<struct<event_ms:bigint,partition:int,offset:bigint>>").alias("kept"))
+
+    def step(acc, x):
+        take = acc["last"].isNull() | (x["event_ms"] - acc["last"] > max_age_ms)
+        return F.when(take, F.struct(x["event_ms"].alias("last"),
+                                     F.array_append(acc["kept"], x).alias("kept"))).otherwise(acc)
+
+    walked = (long_runs.groupBy(*keys).agg(F.aggregate(seq, start, step)["kept"].alias("_kept"))
+              .select("user_id", "url", F.explode("_kept").alias("_a"))
+              .select("user_id", "url", "_a.event_ms", "_a.partition", "_a.offset"))
+    return short.unionByName(walked)
 
 
 def first_page_visits_ttl(act: Activity, max_age_ms: int = MAX_AGE_MS) -> DataFrame:
