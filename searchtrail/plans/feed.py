@@ -6,13 +6,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources import sinks
+from ..functions.columns import is_page_url
+from ..operators.sequence import Position, RunningSum, scan
+from ..sources import sinks, topics
 from .inputs import Activity, timeline
 from .metrics import (challenge_started, if_quotes, page_stay, precision_changelog,
                       relevant_bookmarks_changelog, total_cover_changelog,
                       total_page_stay_changelog, typing_gaps, writing_time_changelog)
 from .search_timer import first_query_time
-from .study import user_study, with_study_as_of
+from .study import SETTER, user_study, with_study_as_of
 
 FEED_COLUMNS = ["user_id", "type", "value", "study_id", "event_ms"]
 
@@ -80,8 +82,6 @@ def search_metrics_job(act: Activity, out_dir: str) -> DataFrame:
     quarantine, every published update (one folder per metric type) and the
     current-value table; each output is replaced on rerun. Returns the
     current-value table as written."""
-    from ..sources import topics
-
     for kind in topics.SPECS:
         sinks.write_table(act.decoded(kind), f"{out_dir}/decoded/{topics.TABLE_OF_KIND[kind]}")
     sinks.write_table(topics.quarantine_bad_records(act.raw), f"{out_dir}/quarantine")
@@ -106,7 +106,6 @@ def compat_updates(act: Activity) -> DataFrame:
         .when(F.col("type") == "totalpagestay", "pagestay").otherwise(F.col("type"))
     ups = ups.withColumn("type", swapped).where(F.col("type") != "writingtime")
     gaps = typing_gaps(act)
-    from ..operators.sequence import Position, RunningSum, scan
     run = scan(gaps, ["user_id"], ["event_ms", "partition", "offset"],
                [RunningSum("_s", "gap_ms"), Position("_i")])
     first = run.where(F.col("_i") == 1).select("user_id", F.col("gap_ms").alias("_first"))
@@ -125,8 +124,6 @@ def compat_updates(act: Activity) -> DataFrame:
 def compat_study_with_setter(act: Activity) -> DataFrame:
     """First-wins study capture where bookmarks, queries and keystrokes contribute
     the participant id instead of their study."""
-    from .study import SETTER
-    from ..functions.columns import is_page_url
     tl = timeline(act).where((F.col("kind") != "visit") | is_page_url("url"))
     tl = tl.withColumn("study_id", F.when(F.col("kind").isin("bookmark", "query", "keystroke"),
                                           F.col("user_id")).otherwise(F.col("study_id")))

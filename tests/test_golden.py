@@ -3,7 +3,6 @@
 import pytest
 
 from builders import BASE, Topics, golden_session
-from searchtrail.operators.sequence import DEFAULT_BUCKET_MS
 from searchtrail.plans import audits, expiry, feed, metrics, search_timer
 from searchtrail.sources import topics
 
@@ -135,4 +134,3 @@ def test_copies_count_once(spark):
     act = s.activity(spark)
     assert act.visits.count() == 1
     assert audits.user_event_timeline(act).count() == 1
-    assert DEFAULT_BUCKET_MS > 0

@@ -25,3 +25,16 @@ def test_scan_prunes_columns_and_pushes_filters(spark, data_root):
     schemas = [line.split("ReadSchema: ")[1] for line in plan.splitlines() if "ReadSchema: " in line]
     assert schemas and all("topic" not in s for s in schemas)
     assert "PushedFilters: [IsNotNull(value)]" in plan
+
+
+def test_ordered_scans_do_not_sort_a_participant_in_one_task(spark, data_root):
+    """Ordered per-participant logic is partitioned by (participant, time bucket)."""
+    df = jobs.writing_time(spark, os.path.join(data_root, "sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line and "user_id" in line]
+    assert windows
+    for line in windows:
+        # Row windows partition by (user, bucket); the carry window over bucket
+        # summaries partitions by user and orders by bucket.
+        spec = line.split("windowspecdefinition(")[1]
+        assert "_seq_bucket" in spec.split(" ASC")[0], line
