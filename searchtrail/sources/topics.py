@@ -154,9 +154,22 @@ def decoded_schema(spec: TopicSpec) -> T.StructType:
     return T.StructType([T.StructField(c, types[c]) for c in decoded_columns(spec)])
 
 
-def decode_topic(raw: DataFrame, spec: TopicSpec) -> DataFrame:
-    """Valid records of one topic as typed rows, each (partition, offset) once."""
-    parsed = parse_topic(raw, spec).where("valid")
+def decode_topic(raw: DataFrame, spec: TopicSpec, on_error: str = "quarantine") -> DataFrame:
+    """Valid records of one topic as typed rows, each (partition, offset) once.
+
+    ``on_error="quarantine"`` (the default) leaves invalid records to
+    :func:`quarantine_topic`; ``on_error="fail"`` stops the job at the first one,
+    naming its coordinates and the reason.
+    """
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError("on_error must be 'quarantine' or 'fail'")
+    parsed = parse_topic(raw, spec)
+    if on_error == "fail":
+        message = F.concat(F.lit("invalid record "), F.col("topic"), F.lit("/"), F.col("partition").cast("string"),
+                           F.lit("/"), F.col("offset").cast("string"), F.lit(": "), F.col("reason"))
+        parsed = parsed.withColumn("valid", F.when(F.col("valid"), F.lit(True)).otherwise(
+            F.raise_error(message).cast("boolean")))
+    parsed = parsed.where("valid")
     return parsed.dropDuplicates(["partition", "offset"]).select(*decoded_columns(spec))
 
 

@@ -134,3 +134,13 @@ def test_copies_count_once(spark):
     act = s.activity(spark)
     assert act.visits.count() == 1
     assert audits.user_event_timeline(act).count() == 1
+
+
+def test_fail_mode_stops_at_bad_record(spark):
+    s = Topics().visit(0, "/page/a")
+    # A truncated message, made up for the test.
+    s.add("visit", 1, raw='{"payload": {"url": "/pa')
+    raw = s.activity(spark).raw["visit"]
+    with pytest.raises(Exception, match="invalid record"):
+        topics.decode_topic(raw, topics.VISITS, on_error="fail").collect()
+    assert topics.decode_topic(raw, topics.VISITS).count() == 1

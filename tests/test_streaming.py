@@ -71,3 +71,20 @@ def test_restart_neither_loses_nor_repeats(spark, split_folder, data_root):
     got = ingest.ingested_table(spark, out, "visit")
     want = jobs.ingest_visited_links(spark, os.path.join(data_root, "sf0.001"))
     same(got.select(*want.columns), want)
+
+
+def test_arrival_order_equals_event_order_for_in_order_input(spark):
+    from builders import golden_session
+    from searchtrail.plans import feed
+    from searchtrail.streaming import arrival
+
+    act = golden_session().activity(spark)
+    folder = tempfile.mkdtemp(prefix="golden-")
+    for kind, raw in act.raw.items():
+        raw.write.parquet(os.path.join(folder, kind))
+    out = tempfile.mkdtemp(prefix="arrival-")
+    got = arrival.run_arrival_order(spark, {k: os.path.join(folder, k) for k in act.raw},
+                                    os.path.join(out, "updates"), os.path.join(out, "ckpt"))
+    want = feed.all_metric_updates(act).where("type != 'firstquerytime'")
+    cols = ["user_id", "type", "value", "study_id", "event_ms"]
+    assert rows_of_spark(got.where("type != 'firstquerytime'"), cols) == rows_of_spark(want, cols)
