@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .sequence import DEFAULT_BUCKET_MS, Lag, scan
+from .sequence import Lag, scan
 
 STREAM_ORDER = ["event_ms", "partition", "offset"]
 
+# Sequences of one (participant, url) are sparse: most hold a few rows spread over
+# hours, so minute buckets would make the carry table as large as the data. Hour
+# buckets keep it small while a hot (participant, url) still splits by hour.
+PAIR_BUCKET_MS = 3_600_000
+
 
 def first_occurrence(df: DataFrame, keys: list[str], order: list[str] = STREAM_ORDER,
                      carry: list[str] = ()) -> DataFrame:
@@ -24,7 +29,7 @@ def first_occurrence(df: DataFrame, keys: list[str], order: list[str] = STREAM_O
 
 def accepted_toggles(df: DataFrame, keys: list[str], state: str, on: str, off: str,
                      order: list[str] = STREAM_ORDER,
-                     bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+                     bucket_ms: int = PAIR_BUCKET_MS) -> DataFrame:
     """Rows that switch a two-state key: ``on`` only when off, ``off`` only when on.
 
     Every key starts off. After any ``on`` row the key is on (whether or not that
@@ -39,7 +44,7 @@ def accepted_toggles(df: DataFrame, keys: list[str], state: str, on: str, off: s
 
 def pair_enter_exit(visits: DataFrame, enter: str = "PageEnter", exit_: str = "PageExit",
                     keys: list[str] = ("user_id", "url"),
-                    bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+                    bucket_ms: int = PAIR_BUCKET_MS) -> DataFrame:
     """Closed visits per key: the first enter of a run is paired with the next exit.
 
     Repeated enters and exits with no open visit are ignored. Returns keys,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.sequence import DEFAULT_BUCKET_MS, Lag, RunningSum, scan
-from ..operators.toggles import STREAM_ORDER
+from ..operators.toggles import PAIR_BUCKET_MS, STREAM_ORDER
 from ..sources.metric_feed import read_metric_feed
 from .inputs import Activity
 from .metrics import accepted_bookmark_actions, closed_page_visits, typing_gaps
@@ -34,7 +34,7 @@ def _idle_runs(df: DataFrame, keys: list[str], order: list[str], time_col: str,
 
 
 def dedup_with_ttl(rows: DataFrame, max_age_ms: int = MAX_AGE_MS,
-                   bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+                   bucket_ms: int = PAIR_BUCKET_MS) -> DataFrame:
     """Rows accepted as new per (user_id, url) when the earlier acceptance is older
     than ``max_age_ms``; repeats inside the age never refresh it.
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from ..functions.columns import (BOOKMARK, CHALLENGE_TYPES, PAGE_ENTER, PAGE_EXIT, UNBOOKMARK,
                                  guarded_ratio, has_quotes)
 from ..operators.sequence import DEFAULT_BUCKET_MS, Lag, Position, RunningSum, scan
-from ..operators.toggles import STREAM_ORDER, accepted_toggles, first_occurrence, pair_enter_exit
+from ..operators.toggles import (PAIR_BUCKET_MS, STREAM_ORDER, accepted_toggles, first_occurrence,
+                                 pair_enter_exit)
 from .inputs import Activity, tagged
 from .study import user_study, user_study_with_setter, with_study, with_study_as_of
 
@@ -72,7 +73,7 @@ def relevant_user_bookmarks(act: Activity) -> DataFrame:
                                & F.coalesce(F.col("user_made"), F.lit(False)))
 
 
-def accepted_bookmark_actions(act: Activity, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+def accepted_bookmark_actions(act: Activity, bucket_ms: int = PAIR_BUCKET_MS) -> DataFrame:
     """Bookmark actions that change the relevant set: adds when inactive, removals when active."""
     acc = accepted_toggles(relevant_user_bookmarks(act), ["user_id", "url"], "action",
                            BOOKMARK, UNBOOKMARK, bucket_ms=bucket_ms)

@@ -38,3 +38,19 @@ def test_negative_times_and_single_rows(spark):
     out = scan(df, ["k"], ["t", "o"], [Lag("prev_v", "v"), Position("pos")], 2)
     got = sorted((r.k, r.t, r.prev_v, r.pos) for r in out.collect())
     assert got == [("a", -5, None, 1), ("a", -1, 3, 2), ("b", 7, None, 1)]
+
+
+@pytest.mark.parametrize("name", ["total_cover_changelog", "accepted_bookmark_actions",
+                                  "relevant_bookmarks_changelog", "precision_changelog",
+                                  "writing_time_changelog", "total_page_stay_changelog"])
+def test_metric_results_do_not_depend_on_bucket_width(spark, data_root, name):
+    import os
+
+    from compare import rows_of_spark
+    from searchtrail.plans import metrics
+    from searchtrail.plans.inputs import Activity
+
+    act = Activity.from_folder(spark, os.path.join(data_root, "sf0.001"), materialize=True)
+    fine = getattr(metrics, name)(act, bucket_ms=1000)
+    whole = getattr(metrics, name)(act, bucket_ms=10 ** 13)
+    assert rows_of_spark(fine, fine.columns) == rows_of_spark(whole, fine.columns)
