@@ -79,17 +79,26 @@ def publish_metrics(act: Activity) -> DataFrame:
 
 def search_metrics_job(act: Activity, out_dir: str) -> DataFrame:
     """The whole batch job. Writes, under ``out_dir``, the five decoded tables, the
-    quarantine, every published update (one folder per metric type) and the
-    current-value table; each output is replaced on rerun. Returns the
-    current-value table as written."""
+    quarantine, every update (one folder per metric type, as keyed JSON messages)
+    and the current-value table; each output is replaced on rerun. Returns the
+    current-value table as written.
+
+    Each stage reads what the previous one wrote: metrics read the decoded tables,
+    and both the messages and the current values read the written updates, so no
+    metric is computed twice and a lost executor costs at most one stage.
+    """
+    spark = act.visits.sparkSession
     for kind in topics.SPECS:
         sinks.write_table(act.decoded(kind), f"{out_dir}/decoded/{topics.TABLE_OF_KIND[kind]}")
     sinks.write_table(topics.quarantine_bad_records(act.raw), f"{out_dir}/quarantine")
-    spark = act.visits.sparkSession
     decoded = Activity.from_decoded(spark, f"{out_dir}/decoded", act.raw)
-    sinks.write_table(sinks.metric_messages(all_metric_updates(decoded)), f"{out_dir}/published",
+    sinks.write_table(metric_updates_with_order(decoded), f"{out_dir}/updates", partition_by=["type"])
+    updates = spark.read.parquet(f"{out_dir}/updates")
+    sinks.write_table(sinks.metric_messages(updates.select(*FEED_COLUMNS)), f"{out_dir}/published",
                       partition_by=["topic"])
-    sinks.write_table(metric_snapshot(decoded), f"{out_dir}/current")
+    current = current_values(updates).join(user_study(decoded), "user_id", "left") \
+        .select("user_id", "type", "value", "study_id")
+    sinks.write_table(current, f"{out_dir}/current")
     return spark.read.parquet(f"{out_dir}/current")
 
 
