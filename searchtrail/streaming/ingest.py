@@ -16,10 +16,7 @@ from pyspark.sql import functions as F
 from ..sources import change_events, topics
 from .common import append_batch, read_batches, run_until_caught_up, topic_stream
 
-KIND_OF_TABLE = {v: k for k, v in topics.TABLE_OF_KIND.items()}
-
-
-def _unseen(spark: SparkSession, rows: DataFrame, table: str, batch_id: int, keys: list[str]) -> DataFrame:
+def unseen_rows(spark: SparkSession, rows: DataFrame, table: str, batch_id: int, keys: list[str]) -> DataFrame:
     """Rows whose keys were not stored by an earlier batch."""
     if rows.isEmpty():
         return rows
@@ -39,8 +36,8 @@ def ingest_topic_batch(batch: DataFrame, batch_id: int, kind: str, out_dir: str)
         good = parsed.where("valid").select(*topics.decoded_columns(spec))
         bad = parsed.where(~F.col("valid")).select("topic", "partition", "offset", "key", "value",
                                                    "record_ms", "reason")
-        good = _unseen(spark, good, f"{out_dir}/{table}", batch_id, ["partition", "offset"])
-        bad = _unseen(spark, bad, f"{out_dir}/quarantine/{table}", batch_id, ["topic", "partition", "offset"])
+        good = unseen_rows(spark, good, f"{out_dir}/{table}", batch_id, ["partition", "offset"])
+        bad = unseen_rows(spark, bad, f"{out_dir}/quarantine/{table}", batch_id, ["topic", "partition", "offset"])
         append_batch(good, f"{out_dir}/{table}", batch_id)
         append_batch(bad, f"{out_dir}/quarantine/{table}", batch_id)
     finally:
@@ -93,9 +90,9 @@ def ingest_change_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     try:
         rows = change_events.decode_change_events_parsed(parsed)
         bad = change_events.quarantine_change_events_parsed(parsed)
-        rows = _unseen(spark, rows, f"{out_dir}/visit_changes", batch_id, ["partition", "offset"])
-        bad = _unseen(spark, bad, f"{out_dir}/quarantine/visit_changes", batch_id,
-                      ["topic", "partition", "offset"])
+        rows = unseen_rows(spark, rows, f"{out_dir}/visit_changes", batch_id, ["partition", "offset"])
+        bad = unseen_rows(spark, bad, f"{out_dir}/quarantine/visit_changes", batch_id,
+                          ["topic", "partition", "offset"])
         append_batch(rows, f"{out_dir}/visit_changes", batch_id)
         append_batch(bad, f"{out_dir}/quarantine/visit_changes", batch_id)
     finally:

@@ -30,7 +30,7 @@ from ..plans.search_timer import AS_OF_MS, episodes_of, first_query_ticks, selec
 from ..sources import metric_feed, topics
 from .common import (append_batch, read_batches, read_latest, run_until_caught_up, topic_stream,
                      write_version)
-from .ingest import _unseen, ingest_topic_batch
+from .ingest import ingest_topic_batch, unseen_rows
 
 
 def _valid(stream: DataFrame, kind: str) -> DataFrame:
@@ -159,7 +159,7 @@ def run_first_query_ticks(spark, visits_source, out_dir, checkpoint, as_of_ms: i
         s = batch.sparkSession
         rows = select_search_rows(topics.parse_topic(batch, topics.VISITS).where("valid"), as_of_ms) \
             .select(*cols).dropDuplicates(["partition", "offset"])
-        rows = _unseen(s, rows, rows_path, batch_id, ["partition", "offset"]).persist()
+        rows = unseen_rows(s, rows, rows_path, batch_id, ["partition", "offset"]).persist()
         try:
             append_batch(rows, rows_path, batch_id)
             users = rows.select("user_id").distinct()
