@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.columns import CHALLENGE_TYPES, has_quotes
 from .inputs import Activity
-from .metrics import (bookmark_precision, challenge_started, if_quotes, page_stay,
-                      relevant_bookmarks, total_cover, total_page_stay, writing_time)
+from .metrics import (bookmark_precision, closed_page_visits, relevant_bookmarks, total_cover,
+                      total_page_stay, writing_time)
 from .study import user_study
 
 APPROX_RSD = 0.01
@@ -24,10 +25,13 @@ def user_metric_wide(act: Activity) -> DataFrame:
     def metric(df: DataFrame, name: str) -> DataFrame:
         return df.select("user_id", F.col("value").alias(name))
 
-    q = if_quotes(act).groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("queries"), F.count(F.when(F.col("value") == 1.0, 1)).alias("quoted_queries"))
-    visits = page_stay(act).groupBy("user_id").agg(F.count(F.lit(1)).alias("page_visits"))
-    starts = challenge_started(act).groupBy("user_id").agg(F.count(F.lit(1)).alias("challenge_starts"))
+    # Counts come straight from the decoded rows: no study is needed for them.
+    q = act.queries.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("queries"), F.count(F.when(has_quotes("query") == 1.0, 1)).alias("quoted_queries"))
+    visits = closed_page_visits(act).where(F.col("exit_ms") > F.col("enter_ms")) \
+        .groupBy("user_id").agg(F.count(F.lit(1)).alias("page_visits"))
+    starts = act.app_events.where(F.col("type").isin(*CHALLENGE_TYPES)) \
+        .groupBy("user_id").agg(F.count(F.lit(1)).alias("challenge_starts"))
     wide = user_study(act)
     for part in [metric(total_cover(act), "total_cover"), metric(relevant_bookmarks(act), "relevant_bookmarks"),
                  metric(bookmark_precision(act), "precision"), metric(writing_time(act), "writing_time"),
