@@ -34,3 +34,21 @@ def test_exactly_max_age_is_not_new(spark):
     s = Topics().visit(0, "/page/a").visit(expiry.MAX_AGE_MS, "/page/a").visit(expiry.MAX_AGE_MS + 1, "/page/a")
     got = sorted(r["event_ms"] - BASE for r in expiry.first_page_visits_ttl(s.activity(spark)).collect())
     assert got == [0, expiry.MAX_AGE_MS + 1]
+
+
+def test_idle_expiry_without_expiry_equals_plain_totals(spark, data_root):
+    """With an age longer than the data, expiring totals equal the plain snapshots."""
+    import os
+
+    from compare import rows_of_spark
+    from searchtrail.plans import metrics
+    from searchtrail.plans.inputs import Activity
+
+    act = Activity.from_folder(spark, os.path.join(data_root, "sf0.001"), materialize=True)
+    out = expiry.metrics_with_idle_expiry(act, max_age_ms=10 ** 13)
+    assert out.where("runs != 1 OR expired").count() == 0
+    for type_name, fn in [("totalcover", metrics.total_cover), ("bmrelevant", metrics.relevant_bookmarks),
+                          ("writingtime", metrics.writing_time), ("totalpagestay", metrics.total_page_stay)]:
+        got = out.where(f"type = '{type_name}'").select("user_id", "value")
+        want = fn(act).select("user_id", "value")
+        assert rows_of_spark(got, ["user_id", "value"]) == rows_of_spark(want, ["user_id", "value"]), type_name
