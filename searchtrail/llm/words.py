@@ -63,7 +63,8 @@ def _power_tables(n: int) -> list[np.ndarray]:
 class Words:
     """Words of consecutive texts: ``first[i]:first[i + 1]`` are those of text i.
 
-    ``start`` and ``end`` are byte positions in ``data``.
+    ``start`` and ``end`` are byte positions in ``data``, and text i takes up the
+    bytes ``bytes_at[i]:bytes_at[i + 1]``.
     """
 
     data: np.ndarray
@@ -71,10 +72,7 @@ class Words:
     start: np.ndarray
     end: np.ndarray
     first: np.ndarray
-
-    def owner(self) -> np.ndarray:
-        """The text that each word belongs to."""
-        return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
+    bytes_at: np.ndarray
 
 
 def split_words(texts: pa.Array, word_bytes: np.ndarray) -> Iterator[Words]:
@@ -112,7 +110,7 @@ def _words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> Wor
     sums = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(_VALUES[data] * up[:n], out=sums[1:])
     hashes = mix((sums[end] - sums[start]) * down[start])
-    return Words(data, hashes, start, end, np.searchsorted(start, offsets))
+    return Words(data, hashes, start, end, np.searchsorted(start, offsets), offsets)
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
