@@ -94,28 +94,46 @@ def _linked(both: Column, apart: Column, percent: int) -> Column:
     return 100 * (both - apart) >= percent * (both + apart)
 
 
+def _grouped(documents: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Per row of ``documents``: doc_id, digest of the text, n_shingles, and for sets
+    that can be linked the set that stands for the group and its smallest doc_id."""
+    rows = written(documents.select("doc_id", F.xxhash64("text").alias("digest"), _summaries(shingle)(F.col("text")).alias("s"))
+                   .select("doc_id", "digest", "s.*"), "summaries")
+    known = rows.where("doc_id is not null and n_shingles > 0")
+    labels = known.groupBy("node").agg(F.min("doc_id").alias("label"))
+    sets = known.select("node", "n_shingles", "registers").dropDuplicates(["node"])
+    components = connected_components(_links(documents, sets, labels, shingle, percent))
+    smallest = components.join(labels, "node").groupBy("component").agg(F.min("label").alias("smallest"))
+    linked = components.join(smallest, "component").select("node", "component", "smallest")
+    groups = written(labels.join(linked, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("group"), F.coalesce("smallest", "label").alias("smallest")), "groups")
+    joined = rows.select("doc_id", "digest", "n_shingles", "node").join(groups, "node", "left")
+    free = F.col("doc_id").isNull() | (F.col("n_shingles") == 0)
+    return joined.select("doc_id", "digest", "n_shingles", F.when(~free, F.col("group")).alias("group"),
+                         F.when(~free, F.col("smallest")).alias("smallest"))
+
+
 def near_duplicates(documents: DataFrame, shingle: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Per row of ``documents`` (doc_id, text): doc_id, n_shingles, component_id, the
     smallest doc_id of its group, and kept, whether this is the row's own.
 
     Bands are laid out for similarities from 80 percent on.
     """
-    rows = written(documents.select("doc_id", _summaries(shingle)(F.col("text")).alias("s"))
-                   .select("doc_id", "s.*"), "summaries")
-    known = rows.where("doc_id is not null and n_shingles > 0")
-    labels = known.groupBy("node").agg(F.min("doc_id").alias("label"))
-    sets = known.select("node", "n_shingles", "registers").dropDuplicates(["node"])
-    links = _links(documents, sets, labels, shingle, percent)
-    components = connected_components(links)
-    smallest = components.join(labels, "node").groupBy("component").agg(F.min("label").alias("group"))
-    grouped = components.join(smallest, "component").select("node", "group")
-    ids = written(labels.join(grouped, "node", "left")
-                  .select("node", F.coalesce("group", "label").alias("group")), "groups")
-    joined = rows.select("doc_id", "n_shingles", "node").join(ids, "node", "left")
-    component = F.when(F.col("n_shingles") > 0, F.col("group")).otherwise(F.col("doc_id"))
-    component = F.when(F.col("doc_id").isNotNull(), component)
-    return joined.select("doc_id", "n_shingles", component.alias("component_id"),
-                         F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
+    component = F.coalesce("smallest", "doc_id")
+    return _grouped(documents, shingle, percent).select(
+        "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
+
+
+def drop_near_duplicates(documents: DataFrame, shingle: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+    """``documents`` with one row of each group, that with the smallest doc_id. Rows
+    without an id or without words all stay."""
+    grouped = _grouped(documents, shingle, percent).where("group is not null")
+    chosen = grouped.groupBy("group").agg(F.min(F.struct("doc_id", "digest")).alias("row")).select("row.*").distinct()
+    marked = documents.withColumn("_digest", F.xxhash64("text"))
+    free = F.col("doc_id").isNull() | ~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    chosen = chosen.withColumnRenamed("digest", "_digest")
+    stay = marked.where(~free).join(chosen, ["doc_id", "_digest"], "left_semi").dropDuplicates(["doc_id", "_digest"])
+    return stay.select(*documents.columns).union(documents.where(free))
 
 
 def _links(documents: DataFrame, sets: DataFrame, labels: DataFrame, shingle: int, percent: int) -> DataFrame:
