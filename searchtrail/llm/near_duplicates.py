@@ -7,8 +7,8 @@
 3. Candidates that the sketches call unlikely are dropped, with a wide margin; the
    others are linked or not by their full sets.
 4. Copies that their hub doesn't link can still be linked among each other. Such a
-   pair must share more than half of what sets one of them apart from the hub, so it
-   is found through the rarest of those differences.
+   pair must share some of what sets both apart from the hub, so it is found through
+   the rare ones of those differences.
 5. Groups are the connected components of the links.
 
 A text without words has an empty set and no links; null counts as such a text. A
@@ -188,42 +188,52 @@ def _compared(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     with the elements that only one of them has."""
     one, other = (full.select(F.col("node").alias(x), F.col("elements").alias(f"{x}_set")) for x in "ab")
     both = F.size("a_set") + F.size("b_set")
-    apart = F.concat(F.array_except("a_set", "b_set"), F.array_except("b_set", "a_set"))
     return written(pairs.join(one, "a").join(other, "b").select(
         "a", "b", "hub", F.size("a_set").alias("a_size"), F.size("b_set").alias("b_size"),
-        F.when(F.col("hub"), apart).alias("apart"),
+        F.when(F.col("hub"), F.array_except("a_set", "b_set")).alias("gone"),
+        F.when(F.col("hub"), F.array_except("b_set", "a_set")).alias("fresh"),
         _linked(both, both - 2 * F.size(F.array_intersect("a_set", "b_set")), percent).alias("linked")), "compared")
 
 
 def _links_past_hubs(spokes: DataFrame, percent: int) -> DataFrame:
     """Links of sets that aren't linked to their hub ``a`` with others around it.
 
-    With D(x) for the elements in which x and the hub differ, x and y differ in
-    |D(x)| + |D(y)| - 2 |D(x) & D(y)| elements. If x isn't linked to the hub, a link
-    to y takes more than (|D(y)| - r (|y| - |hub|)) / 2 common elements, where
-    r = (100 - percent) / (100 + percent). Of D(y), sorted from rare to common, a
-    first part that is short by so many then holds one of them.
+    A set x differs from the hub h in D(x): what is gone and what is fresh. Then x and y
+    differ in |D(x)| + |D(y)| - 2 |D(x) & D(y)| elements, of which a link allows
+    r (|x| + |y|), where r = (100 - percent) / (100 + percent). Linked x and y have
+    either fresh elements in common, or only gone ones. In the second case, for an x
+    that isn't linked to the hub,
+
+    * |D(x)| - r (|x| + |h|), its excess, is at most (1 - r) (|h| - |y|), and
+    * more than (|D(y)| - r (|y| - |h|)) / 2 of what is gone from y is gone from x too,
+      so one of those is among the rarest of y, of which only so many can be left out.
     """
+    ratio = (100 - percent) / (100 + percent)
+    slack = 1e-6
     busy = spokes.where(~F.col("linked")).select("a").distinct()
+    n = F.size("gone") + F.size("fresh")
     around = written(spokes.join(busy, "a").select(
-        F.col("a").alias("hub"), F.col("a_size").alias("hub_size"), F.col("b").alias("node"),
-        F.col("b_size").alias("size"), "apart", "linked"), "around-hubs")
-    elements = around.select("hub", "node", "linked", "size", "hub_size", F.size("apart").alias("n"),
-                             F.explode("apart").alias("element"))
-    common = written(elements.groupBy("hub", "element").agg(F.count(F.lit(1)).alias("times")).where("times > 1"),
-                     "differences")
-    least = F.floor((F.col("n") - (100 - percent) * (F.col("size") - F.col("hub_size")) / (100 + percent)) / 2) + 1
-    # Elements of one set only come first and lead to nobody, so just their number counts.
-    rare_first = (elements.join(common, ["hub", "element"])
-                  .groupBy("hub", "node", (F.col("n") - least + 1).cast("int").alias("first"), "n")
-                  .agg(F.array_sort(F.collect_list(F.struct("times", "element"))).alias("found")))
-    length = F.col("first") - (F.col("n") - F.size("found"))
-    probes = (rare_first.where(length > 0).select("hub", "node", F.explode(F.slice("found", 1, length)).alias("e"))
-              .select("hub", F.col("node").alias("y"), F.col("e.element").alias("element")))
-    unlinked = elements.where(~F.col("linked")).select("hub", F.col("node").alias("x"), "element")
-    candidates = probes.join(unlinked, ["hub", "element"]).where("x <> y").select("hub", "x", "y").distinct()
+        F.col("a").alias("hub"), F.col("b").alias("node"), F.col("b_size").alias("size"), "gone", "fresh", "linked",
+        (n - ratio * (F.col("b_size") + F.col("a_size")) - slack).alias("excess"),
+        ((1 - ratio) * (F.col("a_size") - F.col("b_size")) + slack).alias("room"),
+        (F.floor((n - ratio * (F.col("b_size") - F.col("a_size"))) / 2 - slack) + 1).alias("least")), "around-hubs")
+    loose = around.where(~F.col("linked"))
+
+    def elements(rows: DataFrame, kind: str, node: str, *more: str) -> DataFrame:
+        return rows.select("hub", F.col("node").alias(node), *more, F.explode(kind).alias("element"))
+
+    fresh = elements(loose, "fresh", "x").join(elements(around, "fresh", "y"), ["hub", "element"])
+    smaller = around.where((F.col("room") > 0.5) & (F.size("gone") >= F.col("least")))
+    often = elements(around, "gone", "node").groupBy("hub", "element").agg(F.count(F.lit(1)).alias("times"))
+    rarest = (elements(smaller, "gone", "y", "room", (F.size("gone") - F.col("least") + 1).cast("int").alias("first"))
+              .join(often, ["hub", "element"]).groupBy("hub", "y", "room", "first")
+              .agg(F.array_sort(F.collect_list(F.struct("times", "element"))).alias("found"))
+              .select("hub", "y", "room", F.explode(F.slice("found", F.lit(1), F.col("first"))).alias("e"))
+              .select("hub", "y", "room", F.col("e.element").alias("element")))
+    gone = elements(loose, "gone", "x", "excess").join(rarest, ["hub", "element"]).where("excess <= room")
+    candidates = fresh.select("hub", "x", "y").union(gone.select("hub", "x", "y")).where("x <> y").distinct()
     one, other = (around.select("hub", F.col("node").alias(x), F.col("size").alias(f"{x}_size"),
-                                F.col("apart").alias(f"{x}_apart")) for x in "xy")
+                                F.concat("gone", "fresh").alias(f"{x}_apart")) for x in "xy")
     apart = F.size("x_apart") + F.size("y_apart") - 2 * F.size(F.array_intersect("x_apart", "y_apart"))
     return (candidates.join(one, ["hub", "x"]).join(other, ["hub", "y"])
             .where(_linked(F.col("x_size") + F.col("y_size"), apart, percent))
