@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from .words import NON_SPACE, Words, split_words
 
 #: Documents used for fitting, of each kind: trusted ones and unlabelled ones.
-SAMPLE_DOCUMENTS = 6_000
+SAMPLE_DOCUMENTS = 2_500
 ROUNDS, STEP, DECAY = 600, 0.02, 1e-3
 
 
@@ -64,7 +64,7 @@ def _features(words: Words) -> np.ndarray:
 
 
 def _standard(rows: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> np.ndarray:
-    return (rows[:, :-1] - mean) / scale * rows[:, -1:]
+    return ((rows[:, :-1] - mean) / scale * rows[:, -1:]).astype(np.float32)
 
 
 @dataclass
