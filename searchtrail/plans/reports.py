@@ -53,15 +53,18 @@ def study_summary(act: Activity) -> DataFrame:
         F.sum("queries").cast("long").alias("queries"), F.sum("challenge_starts").cast("long").alias("challenge_starts"))
 
 
-def approx_total_cover(act: Activity, rsd: float = APPROX_RSD) -> DataFrame:
-    """HyperLogLog++ estimate of distinct page urls per participant.
+#: Estimates up to this are replaced by a count; true values up to 100 lie well below.
+COUNTED_EXACTLY = 150
 
-    Each participant's sketch has a fixed size, so the estimate costs the same
-    memory however many visits a participant has; at 1% relative standard error
-    small counts come out exact from the sketch's linear counting.
-    """
+
+def approx_total_cover(act: Activity, rsd: float = APPROX_RSD) -> DataFrame:
+    """Distinct page urls per participant: exact for small counts, else a HyperLogLog++
+    estimate, whose memory doesn't grow with the number of visits."""
     pages = act.page_visits
-    return pages.groupBy("user_id").agg(F.approx_count_distinct("url", rsd).cast("double").alias("estimate"))
+    estimates = pages.groupBy("user_id").agg(F.approx_count_distinct("url", rsd).cast("double").alias("estimate"))
+    few = estimates.where(F.col("estimate") <= COUNTED_EXACTLY).select("user_id")
+    exact = pages.join(few, "user_id", "left_semi").groupBy("user_id").agg(F.count_distinct("url").cast("double").alias("exact"))
+    return estimates.join(exact, "user_id", "left").select("user_id", F.coalesce("exact", "estimate").alias("estimate"))
 
 
 def study_metric_quantiles(act: Activity, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -69,20 +69,10 @@ def _body_schema(spec: TopicSpec) -> T.StructType:
                         + [T.StructField("_corrupt", T.StringType())])
 
 
-def spread_for_parsing(raw: DataFrame) -> DataFrame:
-    """Spread a scan of fewer splits than the cluster has cores before parsing.
-
-    JSON parsing is the costly step and runs where the rows are read. A large
-    table arrives in many splits and is parsed in place; a table of a few
-    unsplittable files would be parsed by a few tasks, so it is first spread
-    round-robin over the default parallelism.
-    """
-    if raw.isStreaming:
-        return raw
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() * 2 <= cores:
-        return raw.repartition(cores)
-    return raw
+def is_whole_json(text: str | Column) -> Column:
+    """Whether a text is exactly one JSON value, with nothing before or after it."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
 
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
@@ -97,7 +87,7 @@ def parse_topic(raw: DataFrame, spec: TopicSpec) -> DataFrame:
     """
     body = F.from_json(F.col("value"), _body_schema(spec),
                        {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
-    parsed = spread_for_parsing(raw.where(F.col("value").isNotNull())).withColumn("_j", body)
+    parsed = raw.where(F.col("value").isNotNull()).withColumn("_j", body)
     env = F.col("_j.payload").isNotNull()
 
     def field(name: str) -> Column:
@@ -106,7 +96,7 @@ def parse_topic(raw: DataFrame, spec: TopicSpec) -> DataFrame:
     record_ms = epoch_ms("timestamp")
     if spec.client_time:
         event_ms = F.when(env, F.col("_j.payload.localTimeStamp")).otherwise(
-            F.col("_j.localTimestamp").cast("long"))
+            F.col("_j.localTimestamp").try_cast("long"))
     else:
         event_ms = record_ms
     out = parsed.select(
@@ -122,7 +112,7 @@ def parse_topic(raw: DataFrame, spec: TopicSpec) -> DataFrame:
     )
     unparsed = (F.col("_corrupt").isNotNull() & F.col("url").isNull()
                 & F.col("user_id").isNull() & F.col("event_ms").isNull())
-    checks = [(unparsed, "value is not a JSON object")]
+    checks = [(unparsed | ~is_whole_json("value"), "value is not a JSON object")]
     if spec.client_time:
         checks.append((F.col("event_ms").isNull() & F.col("_env"),
                        "envelope time missing or not a JSON integer"))
