@@ -6,9 +6,9 @@
    bands with others, so that a huge group of copies costs one pair per copy.
 3. Candidates that the sketches call unlikely are dropped, with a wide margin; the
    others are linked or not by their full sets.
-4. Copies that their hub doesn't link can still be linked among each other. Such a
-   pair must share some of what sets both apart from the hub, so it is found through
-   the rare ones of those differences.
+4. Copies that no hub of a group links to it can still be linked to some of the group
+   or to each other. Such a pair must share some of what sets both apart from the
+   group's centre, so it is found through the rare ones of those differences.
 5. Groups are the connected components of the links.
 
 A text without words has an empty set and no links; null counts as such a text. A
@@ -88,6 +88,12 @@ def _estimate(a: pa.Array, b: pa.Array, size_a: pa.Array, size_b: pa.Array) -> p
     return pa.array(likely_similarity(_registers(a), _registers(b), size_a.to_numpy(), size_b.to_numpy()))
 
 
+def _counts(one: str, other: str) -> tuple[Column, Column]:
+    """The sum of the sizes of two sets, and the number of elements only one has."""
+    both = F.size(one) + F.size(other)
+    return both, both - 2 * F.size(F.array_intersect(one, other))
+
+
 def _linked(both: Column, apart: Column, percent: int) -> Column:
     """Whether sets are similar, from the sum of their sizes and the number of
     elements that only one of them has."""
@@ -157,8 +163,11 @@ def _links(documents: DataFrame, sets: DataFrame, labels: DataFrame, shingle: in
     likely = _with_estimates(direct, sets).where(F.col("estimate") >= LINK_ESTIMATE)
     pairs = written(around.where(F.col("estimate") >= HUB_ESTIMATE).select("a", "b", F.lit(True).alias("hub"))
                     .union(likely.select("a", "b", F.lit(False))), "pairs")
-    compared = _compared(pairs, _elements(documents, pairs, labels, shingle), percent)
-    return compared.where("linked").select("a", "b").union(_links_past_hubs(compared.where("hub"), percent))
+    full = _elements(documents, pairs, labels, shingle)
+    links = written(_with_sets(pairs, full).where(_linked(*_counts("a_set", "b_set"), percent)).select("a", "b"), "links")
+    close = pairs.where("hub").select(F.col("a").alias("hub"), F.col("b").alias("node"))
+    around = _around_centres(close, connected_components(links), reach)
+    return links.union(_links_past_centres(_with_sets(around, full), percent))
 
 
 def _pairs(some: DataFrame, others: DataFrame) -> DataFrame:
@@ -183,26 +192,37 @@ def _elements(documents: DataFrame, pairs: DataFrame, labels: DataFrame, shingle
     return written(full.dropDuplicates(["node"]), "full-sets")
 
 
-def _compared(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """Pairs with their set sizes and whether they are linked; those with a hub also
-    with the elements that only one of them has."""
+def _with_sets(pairs: DataFrame, full: DataFrame) -> DataFrame:
     one, other = (full.select(F.col("node").alias(x), F.col("elements").alias(f"{x}_set")) for x in "ab")
-    both = F.size("a_set") + F.size("b_set")
-    return written(pairs.join(one, "a").join(other, "b").select(
-        "a", "b", "hub", F.size("a_set").alias("a_size"), F.size("b_set").alias("b_size"),
-        F.when(F.col("hub"), F.array_except("a_set", "b_set")).alias("gone"),
-        F.when(F.col("hub"), F.array_except("b_set", "a_set")).alias("fresh"),
-        _linked(both, both - 2 * F.size(F.array_intersect("a_set", "b_set")), percent).alias("linked")), "compared")
+    return pairs.join(one, "a").join(other, "b")
+
+
+def _around_centres(close: DataFrame, groups: DataFrame, reach: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a group's centre and a set b that was compared with any hub of
+    the group, for groups that left some of these out; with b's own group.
+
+    The centre is the hub that shares most bands with others. In a group of edited
+    copies that is the original or close to it, so few sets differ from it alike.
+    """
+    groups = written(groups, "first-groups")
+    of = lambda node: groups.select(F.col("node").alias(node), F.col("component").alias(f"{node}_group"))
+    met = written(close.join(of("hub"), "hub", "left").join(of("node"), "node", "left").select(
+        "hub", "node", F.coalesce("hub_group", "hub").alias("group"), F.coalesce("node_group", "node").alias("own")), "met")
+    centres = met.join(reach.withColumnRenamed("node", "hub"), "hub").groupBy("group").agg(
+        F.max_by("hub", F.struct("reach", "hub")).alias("a"), F.max(F.col("own") != F.col("group")).alias("open"))
+    centres = written(centres.where("open").select("group", "a"), "centres")
+    return (met.select("group", F.col("node").alias("b"), "own").distinct().join(centres, "group").where("a <> b")
+            .select("a", "b", "own", (F.col("own") != F.col("group")).alias("outside")))
 
 
-def _links_past_hubs(spokes: DataFrame, percent: int) -> DataFrame:
-    """Links of sets that aren't linked to their hub ``a`` with others around it.
+def _links_past_centres(pairs: DataFrame, percent: int) -> DataFrame:
+    """Links of sets outside a group with its centre ``a`` and with all sets around it.
 
-    A set x differs from the hub h in D(x): what is gone and what is fresh. Then x and y
+    A set x differs from the centre h in D(x): what is gone and what is fresh. Then x and y
     differ in |D(x)| + |D(y)| - 2 |D(x) & D(y)| elements, of which a link allows
     r (|x| + |y|), where r = (100 - percent) / (100 + percent). Linked x and y have
     either fresh elements in common, or only gone ones. In the second case, for an x
-    that isn't linked to the hub,
+    that isn't linked to the centre,
 
     * |D(x)| - r (|x| + |h|), its excess, is at most (1 - r) (|h| - |y|), and
     * more than (|D(y)| - r (|y| - |h|)) / 2 of what is gone from y is gone from x too,
@@ -210,31 +230,36 @@ def _links_past_hubs(spokes: DataFrame, percent: int) -> DataFrame:
     """
     ratio = (100 - percent) / (100 + percent)
     slack = 1e-6
-    busy = spokes.where(~F.col("linked")).select("a").distinct()
     n = F.size("gone") + F.size("fresh")
-    around = written(spokes.join(busy, "a").select(
-        F.col("a").alias("hub"), F.col("b").alias("node"), F.col("b_size").alias("size"), "gone", "fresh", "linked",
-        (n - ratio * (F.col("b_size") + F.col("a_size")) - slack).alias("excess"),
-        ((1 - ratio) * (F.col("a_size") - F.col("b_size")) + slack).alias("room"),
-        (F.floor((n - ratio * (F.col("b_size") - F.col("a_size"))) / 2 - slack) + 1).alias("least")), "around-hubs")
-    loose = around.where(~F.col("linked"))
+    around = written(pairs.select(
+        F.col("a").alias("hub"), F.col("b").alias("node"), "own", "outside", F.size("a_set").alias("hub_size"),
+        F.size("b_set").alias("size"), F.array_except("a_set", "b_set").alias("gone"),
+        F.array_except("b_set", "a_set").alias("fresh")).select(
+            "*", _linked(F.col("hub_size") + F.col("size"), n, percent).alias("linked"),
+            (n - ratio * (F.col("size") + F.col("hub_size")) - slack).alias("excess"),
+            ((1 - ratio) * (F.col("hub_size") - F.col("size")) + slack).alias("room"),
+            (F.floor((n - ratio * (F.col("size") - F.col("hub_size"))) / 2 - slack) + 1).alias("least")), "around-centres")
+    loose = around.where("outside and not linked")
 
     def elements(rows: DataFrame, kind: str, node: str, *more: str) -> DataFrame:
         return rows.select("hub", F.col("node").alias(node), *more, F.explode(kind).alias("element"))
 
-    fresh = elements(loose, "fresh", "x").join(elements(around, "fresh", "y"), ["hub", "element"])
+    other_group = "x_own <> y_own"
+    x_own, y_own = F.col("own").alias("x_own"), F.col("own").alias("y_own")
+    fresh = elements(loose, "fresh", "x", x_own).join(elements(around, "fresh", "y", y_own), ["hub", "element"]).where(other_group)
     smaller = around.where((F.col("room") > 0.5) & (F.size("gone") >= F.col("least")))
     often = elements(around, "gone", "node").groupBy("hub", "element").agg(F.count(F.lit(1)).alias("times"))
-    rarest = (elements(smaller, "gone", "y", "room", (F.size("gone") - F.col("least") + 1).cast("int").alias("first"))
-              .join(often, ["hub", "element"]).groupBy("hub", "y", "room", "first")
+    rarest = (elements(smaller, "gone", "y", y_own, "room", (F.size("gone") - F.col("least") + 1).cast("int").alias("first"))
+              .join(often, ["hub", "element"]).groupBy("hub", "y", "y_own", "room", "first")
               .agg(F.array_sort(F.collect_list(F.struct("times", "element"))).alias("found"))
-              .select("hub", "y", "room", F.explode(F.slice("found", F.lit(1), F.col("first"))).alias("e"))
-              .select("hub", "y", "room", F.col("e.element").alias("element")))
-    gone = elements(loose, "gone", "x", "excess").join(rarest, ["hub", "element"]).where("excess <= room")
+              .select("hub", "y", "y_own", "room", F.explode(F.slice("found", F.lit(1), F.col("first"))).alias("e"))
+              .select("hub", "y", "y_own", "room", F.col("e.element").alias("element")))
+    gone = elements(loose, "gone", "x", x_own, "excess").join(rarest, ["hub", "element"]).where(f"excess <= room and {other_group}")
     candidates = fresh.select("hub", "x", "y").union(gone.select("hub", "x", "y")).where("x <> y").distinct()
     one, other = (around.select("hub", F.col("node").alias(x), F.col("size").alias(f"{x}_size"),
                                 F.concat("gone", "fresh").alias(f"{x}_apart")) for x in "xy")
     apart = F.size("x_apart") + F.size("y_apart") - 2 * F.size(F.array_intersect("x_apart", "y_apart"))
-    return (candidates.join(one, ["hub", "x"]).join(other, ["hub", "y"])
-            .where(_linked(F.col("x_size") + F.col("y_size"), apart, percent))
-            .select(F.col("x").alias("a"), F.col("y").alias("b")))
+    found = (candidates.join(one, ["hub", "x"]).join(other, ["hub", "y"])
+             .where(_linked(F.col("x_size") + F.col("y_size"), apart, percent))
+             .select(F.col("x").alias("a"), F.col("y").alias("b")))
+    return found.union(around.where("outside and linked").select("hub", "node"))
