@@ -39,7 +39,7 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
     grouped = turns.groupBy("conv_id").agg(
         F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
     # A role must stay on its line.
-    line = lambda r: escape(F.replace(F.replace(r, F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A")))
+    line = lambda r: escape(F.replace(F.replace(r, F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A")))
     marked = F.transform("turns", lambda t: F.concat(F.lit(START), line(t["role"]), F.lit("\n"), escape(t["text"]), F.lit(END)))
     return grouped.select("conv_id", F.array_join(marked, "").alias("text"),
                           F.transform("turns", lambda t: t["role"] == TARGET_ROLE).alias("trained"))

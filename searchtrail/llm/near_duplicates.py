@@ -205,7 +205,7 @@ def _around_centres(close: DataFrame, groups: DataFrame, reach: DataFrame) -> Da
     copies that is the original or close to it, so few sets differ from it alike.
     """
     groups = written(groups, "first-groups")
-    of = lambda node: groups.select(F.col("node").alias(node), F.col("component").alias(f"{node}_group"))
+    of = lambda node: groups.select(F.col("node").alias(node), F.col("component").alias(f"{node}_group"))
     met = written(close.join(of("hub"), "hub", "left").join(of("node"), "node", "left").select(
         "hub", "node", F.coalesce("hub_group", "hub").alias("group"), F.coalesce("node_group", "node").alias("own")), "met")
     centres = met.join(reach.withColumnRenamed("node", "hub"), "hub").groupBy("group").agg(

@@ -121,14 +121,14 @@ def with_secrets(documents: DataFrame, ratios: list[float], text: str = "text")
 
 
 def _listed(spans: Column) -> Column:
-    name = lambda kind: F.element_at(F.array(*map(F.lit, KINDS)), kind + 1)
+    name = lambda kind: F.element_at(F.array(*map(F.lit, KINDS)), kind + 1)
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", name(s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
 def secret_report(documents: DataFrame) -> DataFrame:
     """Per document: how many secrets of each known shape it has, and where all are."""
     found = with_secrets(documents.select("doc_id", "text"), fit_ratios(labelled_samples(documents)))
-    count = lambda kind: F.size(F.filter("_known", lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+    count = lambda kind: F.size(F.filter("_known", lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(_listed(F.col("_known")), 256).alias("base_sha256"), _listed(F.col("_secrets")).alias("spans"))
 

@@ -244,7 +244,7 @@ def page_records(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     def base32(digests: pa.Array) -> pa.Array:
         return pa.array(["sha1:" + base64.b32encode(bytes.fromhex(d.as_py())).decode() for d in digests])
 
-    name = lambda c: F.concat(F.lit("urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")))
+    name = lambda c: F.concat(F.lit("urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")))
     return joined.select(
         name("page_id").alias("record_id"), F.when(revisit, "revisit").otherwise("response").alias("type"),
         F.col("url").alias("target_uri"), F.when(revisit, name("first")).alias("refers_to"), base32("sha1").alias("payload_digest"),
@@ -257,7 +257,7 @@ def archive_pages(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     spark.dataSource.register(WarcDataSource)
     folder = f"{new_run_dir(spark, 'warc')}/archives"
     page_records(pages, least_bytes).write.format("warc").mode("append").save(folder)
-    number = lambda c: F.nullif(F.regexp_replace(c, "^urn:page:", ""), F.lit("")).cast("long")
+    number = lambda c: F.nullif(F.regexp_replace(c, "^urn:page:", ""), F.lit("")).cast("long")
     return read_warc(spark, folder, payload=False).select(
         number("record_id").alias("page_id"), "payload_bytes", F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"),
         F.col("type").alias("record_type"), number("refers_to").alias("refers_to"))
