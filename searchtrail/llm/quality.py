@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from .words import NON_SPACE, Words, split_words
 
 #: Documents used for fitting, of each kind: trusted ones and unlabelled ones.
-SAMPLE_DOCUMENTS = 2_500
+SAMPLE_DOCUMENTS = 1_500
 ROUNDS, STEP, DECAY = 600, 0.02, 1e-3
 
 
@@ -115,14 +115,14 @@ def _sampled(documents: DataFrame, chosen: dict[int, list[int]]) -> dict[int, np
     """Features of the documents with the chosen ids, by kind."""
     @F.arrow_udf("binary")
     def described(texts: pa.Array) -> pa.Array:
-        return pa.array([row.tobytes() for w in split_words(texts, NON_SPACE) for row in _features(w)], pa.binary())
+        return pa.array([row.astype(np.float16).tobytes() for w in split_words(texts, NON_SPACE) for row in _features(w)], pa.binary())
 
     wanted = documents.sparkSession.createDataFrame([(i, kind) for kind, ids in chosen.items() for i in ids],
                                                     "doc_id long, kind int")
     found = (documents.select("doc_id", "text").join(F.broadcast(wanted), "doc_id")
              .select("doc_id", "kind", described(F.col("text")).alias("x")).orderBy("doc_id", "x").collect())
-    return {kind: np.frombuffer(b"".join(r["x"] for r in found if r["kind"] == kind), dtype=np.float32)
-            .reshape(-1, FEATURES + 1) for kind in chosen}
+    return {kind: np.frombuffer(b"".join(r["x"] for r in found if r["kind"] == kind), dtype=np.float16)
+            .reshape(-1, FEATURES + 1).astype(np.float32) for kind in chosen}
 
 
 def _fit(good: np.ndarray, mixed: np.ndarray, prior: float) -> QualityModel:

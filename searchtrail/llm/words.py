@@ -52,8 +52,9 @@ _powers = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
 
 def _power_tables(n: int) -> list[np.ndarray]:
     if len(_powers[0]) <= n:
+        size = max(n, 2 * len(_powers[0])) + 1
         for i, factor in enumerate((_BASE, _INVERSE)):
-            steps = np.full(max(n, SLICE_BYTES) + 1, factor, dtype=np.uint64)
+            steps = np.full(size, factor, dtype=np.uint64)
             steps[0] = 1
             _powers[i] = np.cumprod(steps, dtype=np.uint64)
     return _powers
