@@ -14,9 +14,10 @@ from .metrics import (challenge_started, if_quotes, page_stay, precision_changel
                       relevant_bookmarks_changelog, total_cover_changelog,
                       total_page_stay_changelog, typing_gaps, writing_time_changelog)
 from .search_timer import first_query_time
-from .study import SETTER, user_study, with_study_as_of
+from .study import first_study, user_study, with_study, with_study_as_of
 
 FEED_COLUMNS = ["user_id", "type", "value", "study_id", "event_ms"]
+CURRENT_SCHEMA = "user_id string, type string, value double, study_id string"
 
 
 def _rows(df: DataFrame, type_name: str, event_ms: str, rank=0, text=None, seq=True) -> DataFrame:
@@ -34,6 +35,7 @@ def _rows(df: DataFrame, type_name: str, event_ms: str, rank=0, text=None, seq=T
 def metric_updates_with_order(act: Activity) -> DataFrame:
     """All updates with ``_order``, the within-metric position that decides which
     update of a (participant, metric) is the latest."""
+    act.decode_all()
     prec = precision_changelog(act).withColumn(
         "_r", F.when(F.col("source") == "visit", 2).otherwise(4))
     parts = [
@@ -68,8 +70,12 @@ def current_values(updates_with_order: DataFrame) -> DataFrame:
 
 def metric_snapshot(act: Activity) -> DataFrame:
     """Current value of every (participant, metric) with the captured study."""
-    cur = current_values(metric_updates_with_order(act))
-    return cur.join(user_study(act), "user_id", "left").select("user_id", "type", "value", "study_id")
+    return current_with_study(metric_updates_with_order(act), act)
+
+
+def current_with_study(updates_with_order: DataFrame, act: Activity) -> DataFrame:
+    """``current_values`` with the participant's captured study."""
+    return with_study(current_values(updates_with_order), user_study(act)).select("user_id", "type", "value", "study_id")
 
 
 def publish_metrics(act: Activity) -> DataFrame:
@@ -80,26 +86,21 @@ def publish_metrics(act: Activity) -> DataFrame:
 def search_metrics_job(act: Activity, out_dir: str) -> DataFrame:
     """The whole batch job. Writes, under ``out_dir``, the five decoded tables, the
     quarantine, every update (one folder per metric type, as keyed JSON messages)
-    and the current-value table; each output is replaced on rerun. Returns the
-    current-value table as written.
+    and the current-value table; a rerun replaces each (see ``sinks.write_table``).
+    Returns the current-value table as written.
 
     Each stage reads what the previous one wrote: metrics read the decoded tables,
     and both the messages and the current values read the written updates, so no
     metric is computed twice and a lost executor costs at most one stage.
     """
-    spark = act.visits.sparkSession
-    for kind in topics.SPECS:
-        sinks.write_table(act.decoded(kind), f"{out_dir}/decoded/{topics.TABLE_OF_KIND[kind]}")
+    decoded = Activity.from_decoded({
+        kind: sinks.write_table(topics.decode_topic(act.raw[kind], spec), f"{out_dir}/decoded/{topics.TABLE_OF_KIND[kind]}")
+        for kind, spec in topics.SPECS.items()}, materialize=True)
     sinks.write_table(topics.quarantine_bad_records(act.raw), f"{out_dir}/quarantine")
-    decoded = Activity.from_decoded(spark, f"{out_dir}/decoded", act.raw)
-    sinks.write_table(metric_updates_with_order(decoded), f"{out_dir}/updates", partition_by=["type"])
-    updates = spark.read.parquet(f"{out_dir}/updates")
+    updates = sinks.write_table(metric_updates_with_order(decoded), f"{out_dir}/updates", partition_by=["type"])
     sinks.write_table(sinks.metric_messages(updates.select(*FEED_COLUMNS)), f"{out_dir}/published",
                       partition_by=["topic"])
-    current = current_values(updates).join(user_study(decoded), "user_id", "left") \
-        .select("user_id", "type", "value", "study_id")
-    sinks.write_table(current, f"{out_dir}/current")
-    return spark.read.parquet(f"{out_dir}/current")
+    return sinks.write_table(current_with_study(updates, decoded), f"{out_dir}/current")
 
 
 def compat_updates(act: Activity) -> DataFrame:
@@ -124,9 +125,8 @@ def compat_updates(act: Activity) -> DataFrame:
         "event_ms", "partition", "offset")
     setter = compat_study_with_setter(act)
     wt = with_study_as_of(wt, setter, "event_ms", 0, "partition", "offset").select(*FEED_COLUMNS)
-    study = setter.select("user_id", F.col("study_id").alias("_compat_study"))
-    ups = ups.join(study, "user_id", "left").withColumn(
-        "study_id", F.when(F.col("study_id").isNotNull(), F.col("_compat_study"))).drop("_compat_study")
+    # Every update follows the record that set the study, so it carries that study.
+    ups = with_study(ups.drop("study_id"), setter)
     return ups.select(*FEED_COLUMNS).unionByName(wt)
 
 
@@ -136,12 +136,7 @@ def compat_study_with_setter(act: Activity) -> DataFrame:
     tl = timeline(act).where((F.col("kind") != "visit") | is_page_url("url"))
     tl = tl.withColumn("study_id", F.when(F.col("kind").isin("bookmark", "query", "keystroke"),
                                           F.col("user_id")).otherwise(F.col("study_id")))
-    first = F.min(F.struct("event_ms", "rank", "partition", "offset", "study_id")).alias("_f")
-    agg = tl.groupBy("user_id").agg(first)
-    return agg.select("user_id", F.col("_f.study_id").alias("study_id"),
-                      F.struct(F.col("_f.event_ms").alias("event_ms"), F.col("_f.rank").alias("rank"),
-                               F.col("_f.partition").alias("partition"),
-                               F.col("_f.offset").alias("offset")).alias(SETTER))
+    return act.shared("compat-study", lambda: first_study(tl))
 
 
 def compat_published_metrics(act: Activity) -> DataFrame:

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import KIND_RANK, is_page_url, is_search_url
+from ..session import written
 from ..sources import topics
 
 TOPIC_TABLES = ["visitedlinks", "bookmarks", "keystrokes", "search_queries", "app_events"]
@@ -35,33 +36,45 @@ class Activity:
     def from_folder(cls, spark: SparkSession, folder: str, materialize: bool = False) -> "Activity":
         """Activity over the topic tables ``<folder>/<table>.parquet``.
 
-        With ``materialize`` each decoded stream is persisted (memory, then local
-        disk) the first time it is used, so the JSON is parsed once however many
-        metrics of the job read the stream; Spark's block locks keep concurrent
-        stages from parsing the same partition twice. Jobs that run for long write
-        the decoded tables instead (see ``from_decoded``).
+        With ``materialize`` each decoded stream and each result that several metrics
+        build on is written to the shared folder the first time it is used (see
+        ``shared``).
         """
         raw = {kind: topics.read_topic(spark, table_path(folder, table))
                for kind, table in topics.TABLE_OF_KIND.items()}
         return cls(raw, materialize=materialize)
 
     @classmethod
-    def from_decoded(cls, spark: SparkSession, folder: str, raw: dict | None = None) -> "Activity":
-        """Activity whose decoded streams are tables written earlier under ``folder``
-        (one sub-folder per topic table name). Reading them back cuts the lineage
-        to the JSON parsing."""
-        act = cls(dict(raw or {}))
-        for kind, table in topics.TABLE_OF_KIND.items():
-            act._cache[kind] = spark.read.parquet(f"{folder.rstrip('/')}/{table}")
-        return act
+    def from_decoded(cls, decoded: dict[str, DataFrame], materialize: bool = False) -> "Activity":
+        """Activity over streams decoded earlier, by kind."""
+        return cls({}, dict(decoded), materialize)
+
+    def shared(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A result that several metrics read, built once.
+
+        With ``materialize`` it is written and read back. That keeps the plans of the
+        metrics small, lets Spark split a hot participant in joins on it, and a lost
+        executor costs no more than the current step.
+        """
+        if name not in self._cache:
+            self._cache[name] = written(build(), name) if self.materialize else build()
+        return self._cache[name]
 
     def decoded(self, kind: str) -> DataFrame:
-        if kind not in self._cache:
-            df = topics.decode_topic(self.raw[kind], topics.SPECS[kind])
-            if self.materialize:
-                df = df.persist(StorageLevel.MEMORY_AND_DISK)
-            self._cache[kind] = df
-        return self._cache[kind]
+        return self.shared(kind, lambda: topics.decode_topic(self.raw[kind], topics.SPECS[kind]))
+
+    def decode_all(self) -> "Activity":
+        """Decode all streams now, for jobs that read each of them."""
+        for kind in topics.SPECS:
+            self.decoded(kind)
+        return self
+
+    def records(self, kind: str) -> DataFrame:
+        """Valid records of a stream for uses that re-delivered copies can't change: the
+        decoded ones if they are there already, else parsed without removing copies."""
+        if kind in self._cache:
+            return self._cache[kind]
+        return topics.parse_topic(self.raw[kind], topics.SPECS[kind]).where("valid")
 
     @property
     def visits(self) -> DataFrame:

@@ -9,48 +9,70 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import new_run_dir
+from ..session import file_states, output_dir
 from ..sources import change_events, metric_feed, topics
+from ..sources.sinks import read_table, write_table
 from . import audits, expiry, feed, metrics, reports, search_timer, state_queries, study
 from .inputs import Activity, table_path
 
 
+#: The activity that the last job worked on, by session and state of its files.
+_latest: dict[tuple, Activity] = {}
+
+
 def _act(spark: SparkSession, folder: str) -> Activity:
-    return Activity.from_folder(spark, folder, materialize=True)
+    """The activity in ``folder``. Jobs that follow each other in one session share what
+    they decode and derive, as long as no file of the topics changes."""
+    files = tuple(file_states(spark, table_path(folder, table)) for table in topics.TABLE_OF_KIND.values())
+    key = (spark.sparkContext.applicationId, files)
+    if key not in _latest:
+        _latest.clear()
+        _latest[key] = Activity.from_folder(spark, folder, materialize=True)
+    return _latest[key]
 
 
 def _raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, table))
 
 
-# --- ingest ---------------------------------------------------------------------------
+# --- ingest: tables that a rerun replaces, in the output folder of the input ---------------
+
+def _ingested(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """Write one topic's valid records and its quarantine; return the valid ones."""
+    table, spec, out = topics.TABLE_OF_KIND[kind], topics.SPECS[kind], output_dir(spark, folder)
+    raw = _raw(spark, folder, table)
+    write_table(topics.quarantine_topic(raw, spec), f"{out}/rejected/{table}")
+    return write_table(topics.decode_topic(raw, spec), f"{out}/decoded/{table}")
+
 
 def ingest_visited_links(spark, folder):
-    return topics.ingest_visited_links(_raw(spark, folder, "visitedlinks"))
+    return _ingested(spark, folder, "visit")
 
 
 def ingest_keystrokes(spark, folder):
-    return topics.ingest_keystrokes(_raw(spark, folder, "keystrokes"))
+    return _ingested(spark, folder, "keystroke")
 
 
 def ingest_search_queries(spark, folder):
-    return topics.ingest_search_queries(_raw(spark, folder, "search_queries"))
+    return _ingested(spark, folder, "query")
 
 
 def ingest_app_events(spark, folder):
-    return topics.ingest_app_events(_raw(spark, folder, "app_events"))
+    return _ingested(spark, folder, "app_event")
 
 
 def ingest_bookmarks(spark, folder):
-    return topics.ingest_bookmarks(_raw(spark, folder, "bookmarks"))
+    return _ingested(spark, folder, "bookmark")
 
 
 def quarantine_bad_records(spark, folder):
-    return topics.quarantine_bad_records(_act(spark, folder).raw)
+    return write_table(topics.quarantine_bad_records(_act(spark, folder).raw), f"{output_dir(spark, folder)}/quarantine")
 
 
 def decode_change_events(spark, folder):
-    return change_events.decode_change_events(_raw(spark, folder, "visit_changes"))
+    out, parsed = output_dir(spark, folder), change_events.parse_change_events(_raw(spark, folder, "visit_changes"))
+    write_table(change_events.quarantine_change_events_parsed(parsed), f"{out}/rejected/visit_changes")
+    return write_table(change_events.decode_change_events_parsed(parsed), f"{out}/decoded/visit_changes")
 
 
 def read_metric_feed(spark, folder):
@@ -58,7 +80,13 @@ def read_metric_feed(spark, folder):
 
 
 def upsert_metric_snapshot(spark, folder):
-    return metric_feed.upsert_metric_snapshot(_raw(spark, folder, "metric_feed"))
+    """Merge the feed into the snapshot kept from earlier runs; records seen before change nothing."""
+    path = f"{output_dir(spark, folder)}/snapshot_state"
+    state = metric_feed.snapshot_state(_raw(spark, folder, "metric_feed"))
+    earlier = read_table(spark, path)
+    if earlier is not None:
+        state = metric_feed.merge_snapshot_state(earlier, state)
+    return metric_feed.snapshot_from_state(write_table(state, path))
 
 
 def metric_feed_stats(spark, folder):
@@ -206,7 +234,8 @@ def all_metric_updates(spark, folder):
 
 
 def publish_metrics(spark, folder):
-    return feed.publish_metrics(_act(spark, folder))
+    """Write every update as a message, one folder per metric type; return the messages."""
+    return write_table(feed.publish_metrics(_act(spark, folder)), f"{output_dir(spark, folder)}/messages", ["topic"])
 
 
 def compat_published_metrics(spark, folder):
@@ -214,7 +243,7 @@ def compat_published_metrics(spark, folder):
 
 
 def search_metrics_job(spark, folder):
-    return feed.search_metrics_job(_act(spark, folder), new_run_dir(spark, "search-metrics"))
+    return feed.search_metrics_job(_act(spark, folder), f"{output_dir(spark, folder)}/search_metrics")
 
 
 def user_metric_wide(spark, folder):

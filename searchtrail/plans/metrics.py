@@ -44,15 +44,20 @@ def if_quotes(act: Activity) -> DataFrame:
 
 def total_cover(act: Activity) -> DataFrame:
     """Distinct page urls per participant (a lone exit counts)."""
+    return with_study(page_counts(act), user_study(act)).select("user_id", "study_id", "value")
+
+
+def page_counts(act: Activity) -> DataFrame:
+    """Distinct page urls per participant, without the study."""
     per_url = act.page_visits.groupBy("user_id", "url").agg(F.lit(1).alias("_one"))
-    cover = per_url.groupBy("user_id").agg(F.count(F.lit(1)).cast("double").alias("value"))
-    return with_study(cover, user_study(act)).select("user_id", "study_id", "value")
+    return per_url.groupBy("user_id").agg(F.count(F.lit(1)).cast("double").alias("value"))
 
 
 def first_page_visits(act: Activity) -> DataFrame:
     """Each participant's first visit record to every page url."""
-    return first_occurrence(act.page_visits, ["user_id", "url"], STREAM_ORDER, ["state"]).select(
-        "user_id", "url", "state", "event_ms", "partition", "offset")
+    return act.shared("first-visits", lambda: first_occurrence(
+        act.page_visits, ["user_id", "url"], STREAM_ORDER, ["state"]).select(
+            "user_id", "url", "state", "event_ms", "partition", "offset"))
 
 
 def total_cover_changelog(act: Activity, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
@@ -75,9 +80,9 @@ def relevant_user_bookmarks(act: Activity) -> DataFrame:
 
 def accepted_bookmark_actions(act: Activity, bucket_ms: int = PAIR_BUCKET_MS) -> DataFrame:
     """Bookmark actions that change the relevant set: adds when inactive, removals when active."""
-    acc = accepted_toggles(relevant_user_bookmarks(act), ["user_id", "url"], "action",
-                           BOOKMARK, UNBOOKMARK, bucket_ms=bucket_ms)
-    return acc.select("user_id", "url", "action", "event_ms", "partition", "offset")
+    return act.shared(f"accepted-bookmarks-{bucket_ms}", lambda: accepted_toggles(
+        relevant_user_bookmarks(act), ["user_id", "url"], "action", BOOKMARK, UNBOOKMARK, bucket_ms=bucket_ms).select(
+            "user_id", "url", "action", "event_ms", "partition", "offset"))
 
 
 def _delta(action: str = "action"):
@@ -86,9 +91,12 @@ def _delta(action: str = "action"):
 
 def relevant_bookmarks(act: Activity) -> DataFrame:
     """Relevant, user-made bookmarks active per participant after all accepted actions."""
-    acc = accepted_bookmark_actions(act)
-    counts = acc.groupBy("user_id").agg(F.sum(_delta()).cast("double").alias("value"))
-    return with_study(counts, user_study(act)).select("user_id", "study_id", "value")
+    return with_study(bookmark_counts(act), user_study(act)).select("user_id", "study_id", "value")
+
+
+def bookmark_counts(act: Activity) -> DataFrame:
+    """Active relevant bookmarks per participant, without the study."""
+    return accepted_bookmark_actions(act).groupBy("user_id").agg(F.sum(_delta()).cast("double").alias("value"))
 
 
 def relevant_bookmarks_changelog(act: Activity, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
@@ -105,11 +113,14 @@ def relevant_bookmarks_changelog(act: Activity, bucket_ms: int = DEFAULT_BUCKET_
 
 def bookmark_precision(act: Activity) -> DataFrame:
     """Relevant active bookmarks / pages covered, 0.0 if either is zero; both must exist."""
-    cover = total_cover(act).select("user_id", F.col("value").alias("_c"))
-    bm = relevant_bookmarks(act).select("user_id", F.col("value").alias("_b"))
-    joined = cover.join(bm, "user_id", "inner")
-    rows = joined.select("user_id", guarded_ratio("_b", "_c").alias("value"))
-    return with_study(rows, user_study(act)).select("user_id", "study_id", "value")
+    return with_study(precisions(act), user_study(act)).select("user_id", "study_id", "value")
+
+
+def precisions(act: Activity) -> DataFrame:
+    """Precision per participant, without the study."""
+    cover = page_counts(act).withColumnRenamed("value", "_c")
+    marks = bookmark_counts(act).withColumnRenamed("value", "_b")
+    return cover.join(marks, "user_id").select("user_id", guarded_ratio("_b", "_c").alias("value"))
 
 
 def precision_changelog(act: Activity, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
@@ -147,18 +158,24 @@ def typing_timeline(act: Activity) -> DataFrame:
 def typing_gaps(act: Activity, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Positive gaps between a typing key and the timeline row before it, when that
     row is also a typing key. One row per gap, on the key that ends it."""
-    tl = typing_timeline(act)
-    lagged = scan(tl, ["user_id"], TIMELINE_ORDER,
-                  [Lag("_pk", "kind"), Lag("_pt", "event_ms")], bucket_ms)
-    gaps = lagged.where((F.col("kind") == "keystroke") & (F.col("_pk") == "keystroke")) \
-        .withColumn("gap_ms", F.col("event_ms") - F.col("_pt"))
-    return gaps.where(F.col("gap_ms") > 0).select("user_id", "event_ms", "partition", "offset", "gap_ms")
+    def build() -> DataFrame:
+        lagged = scan(typing_timeline(act), ["user_id"], TIMELINE_ORDER,
+                      [Lag("_pk", "kind"), Lag("_pt", "event_ms")], bucket_ms)
+        gaps = lagged.where((F.col("kind") == "keystroke") & (F.col("_pk") == "keystroke")) \
+            .withColumn("gap_ms", F.col("event_ms") - F.col("_pt"))
+        return gaps.where(F.col("gap_ms") > 0).select("user_id", "event_ms", "partition", "offset", "gap_ms")
+
+    return act.shared(f"typing-gaps-{bucket_ms}", build)
 
 
 def writing_time(act: Activity) -> DataFrame:
     """Seconds spent typing per participant: the sum of positive uninterrupted gaps."""
-    sums = typing_gaps(act).groupBy("user_id").agg((F.sum("gap_ms") / 1000.0).alias("value"))
-    return with_study(sums, user_study(act)).select("user_id", "study_id", "value")
+    return with_study(typing_seconds(act), user_study(act)).select("user_id", "study_id", "value")
+
+
+def typing_seconds(act: Activity) -> DataFrame:
+    """Seconds spent typing per participant, without the study."""
+    return typing_gaps(act).groupBy("user_id").agg((F.sum("gap_ms") / 1000.0).alias("value"))
 
 
 def writing_time_changelog(act: Activity, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
@@ -186,8 +203,8 @@ def compat_writing_time(act: Activity) -> DataFrame:
 
 def closed_page_visits(act: Activity) -> DataFrame:
     """Enter/exit pairs per (participant, page url), zero-length ones included."""
-    visits = act.page_visits.where(F.col("state").isin(PAGE_ENTER, PAGE_EXIT))
-    return pair_enter_exit(visits, PAGE_ENTER, PAGE_EXIT)
+    return act.shared("closed-visits", lambda: pair_enter_exit(
+        act.page_visits.where(F.col("state").isin(PAGE_ENTER, PAGE_EXIT)), PAGE_ENTER, PAGE_EXIT))
 
 
 def page_stay(act: Activity) -> DataFrame:
@@ -201,10 +218,14 @@ def page_stay(act: Activity) -> DataFrame:
 
 def total_page_stay(act: Activity) -> DataFrame:
     """Seconds of all completed page visits per participant."""
+    return with_study(stay_seconds(act), user_study(act)).select("user_id", "study_id", "value")
+
+
+def stay_seconds(act: Activity) -> DataFrame:
+    """Seconds and number of completed page visits per participant, without the study."""
     closed = closed_page_visits(act).where(F.col("exit_ms") > F.col("enter_ms"))
-    sums = closed.groupBy("user_id").agg(
-        (F.sum(F.col("exit_ms") - F.col("enter_ms")) / 1000.0).alias("value"))
-    return with_study(sums, user_study(act)).select("user_id", "study_id", "value")
+    return closed.groupBy("user_id").agg(
+        (F.sum(F.col("exit_ms") - F.col("enter_ms")) / 1000.0).alias("value"), F.count(F.lit(1)).alias("visits"))
 
 
 def total_page_stay_changelog(act: Activity, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:

@@ -6,11 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import CHALLENGE_TYPES, has_quotes
+from ..functions.columns import CHALLENGE_TYPES, guarded_ratio, has_quotes
 from .inputs import Activity
-from .metrics import (bookmark_precision, closed_page_visits, relevant_bookmarks, total_cover,
-                      total_page_stay, writing_time)
-from .study import user_study
+from .metrics import bookmark_counts, page_counts, stay_seconds, typing_seconds
+from .study import user_study, with_study
 
 APPROX_RSD = 0.01
 QUANTILE_ACCURACY = 10000
@@ -22,21 +21,19 @@ def user_metric_wide(act: Activity) -> DataFrame:
     Every input is already aggregated per participant, so the joins are between
     tables of one row per participant.
     """
-    def metric(df: DataFrame, name: str) -> DataFrame:
-        return df.select("user_id", F.col("value").alias(name))
-
-    # Counts come straight from the decoded rows: no study is needed for them.
+    act.decode_all()
     q = act.queries.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("queries"), F.count(F.when(has_quotes("query") == 1.0, 1)).alias("quoted_queries"))
-    visits = closed_page_visits(act).where(F.col("exit_ms") > F.col("enter_ms")) \
-        .groupBy("user_id").agg(F.count(F.lit(1)).alias("page_visits"))
+    stays = stay_seconds(act).withColumnsRenamed({"value": "total_page_stay", "visits": "page_visits"})
     starts = act.app_events.where(F.col("type").isin(*CHALLENGE_TYPES)) \
         .groupBy("user_id").agg(F.count(F.lit(1)).alias("challenge_starts"))
     wide = user_study(act)
-    for part in [metric(total_cover(act), "total_cover"), metric(relevant_bookmarks(act), "relevant_bookmarks"),
-                 metric(bookmark_precision(act), "precision"), metric(writing_time(act), "writing_time"),
-                 metric(total_page_stay(act), "total_page_stay"), q, visits, starts]:
+    for part in [page_counts(act).withColumnRenamed("value", "total_cover"),
+                 bookmark_counts(act).withColumnRenamed("value", "relevant_bookmarks"),
+                 typing_seconds(act).withColumnRenamed("value", "writing_time"), stays, q, starts]:
         wide = wide.join(part, "user_id", "left")
+    both = F.col("total_cover").isNotNull() & F.col("relevant_bookmarks").isNotNull()
+    wide = wide.withColumn("precision", F.when(both, guarded_ratio("relevant_bookmarks", "total_cover")))
     counts = ["queries", "quoted_queries", "page_visits", "challenge_starts"]
     return wide.select("user_id", "study_id", "total_cover", "relevant_bookmarks", "precision",
                        "writing_time", "total_page_stay",
@@ -70,13 +67,11 @@ def approx_total_cover(act: Activity, rsd: float = APPROX_RSD) -> DataFrame:
 def study_metric_quantiles(act: Activity, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate median and 90th percentile per study of page cover, writing time
     and total page stay (Greenwald-Khanna sketches, merged per group)."""
-    study = user_study(act)
     longs = []
-    for name, df in [("total_cover", total_cover(act)), ("writing_time", writing_time(act)),
-                     ("total_page_stay", total_page_stay(act))]:
+    for name, df in [("total_cover", page_counts(act)), ("writing_time", typing_seconds(act)),
+                     ("total_page_stay", stay_seconds(act))]:
         longs.append(df.select("user_id", F.lit(name).alias("metric"), "value"))
-    values = longs[0].unionByName(longs[1]).unionByName(longs[2]).join(
-        study.select("user_id", "study_id"), "user_id", "left")
+    values = with_study(longs[0].unionByName(longs[1]).unionByName(longs[2]), user_study(act))
     q = F.percentile_approx("value", [0.5, 0.9], accuracy)
     agg = values.groupBy("study_id", "metric").agg(F.count(F.lit(1)).alias("users"), q.alias("_q"))
     return agg.select("study_id", "metric", "users", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))

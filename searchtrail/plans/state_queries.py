@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import floor_div, window_label
 from .audits import last_keystroke_time, windowed_cover
 from .inputs import Activity
-from .metrics import bookmark_precision, last_page_stay, relevant_bookmarks, total_cover, \
-    total_page_stay, writing_time
+from .metrics import bookmark_counts, last_page_stay, page_counts, precisions, stay_seconds, typing_seconds
 from .study import user_study
 
 WINDOW_STORE = "windowed_cover_store"
@@ -29,11 +28,12 @@ def state_stores(act: Activity) -> DataFrame:
                          F.col(col).cast("double").alias("value"),
                          F.lit(None).cast("string").alias("value_text"))
 
-    parts = [numeric(total_cover(act), "totalcover_store"),
-             numeric(relevant_bookmarks(act), "bmrelevant_store"),
-             numeric(bookmark_precision(act), "precision_store"),
-             numeric(writing_time(act), "writing_time_store"),
-             numeric(total_page_stay(act), "total_page_stay_store"),
+    act.decode_all()
+    parts = [numeric(page_counts(act), "totalcover_store"),
+             numeric(bookmark_counts(act), "bmrelevant_store"),
+             numeric(precisions(act), "precision_store"),
+             numeric(typing_seconds(act), "writing_time_store"),
+             numeric(stay_seconds(act), "total_page_stay_store"),
              numeric(last_page_stay(act), "page_stay_store", "stay_ms"),
              numeric(last_keystroke_time(act), "last_keystroke_store", "last_ms"),
              user_study(act).select(F.lit("metadata_store").alias("store"), F.col("user_id").alias("key"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.columns import is_page_url
 from .inputs import Activity, tagged, timeline
 
 SETTER = "_study_setter"
@@ -13,19 +14,22 @@ SETTER = "_study_setter"
 def study_candidates(act: Activity) -> DataFrame:
     """Records that can set a participant's study: every app event, bookmark,
     keystroke and query, and visits to page urls only."""
-    parts = [tagged(act.keystrokes, "keystroke"), tagged(act.app_events, "app_event"),
-             tagged(act.page_visits, "visit"), tagged(act.queries, "query"),
-             tagged(act.bookmarks, "bookmark")]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    pages = act.records("visit").where(is_page_url("url"))
+    out = tagged(pages, "visit")
+    for kind in ("keystroke", "app_event", "query", "bookmark"):
+        out = out.unionByName(tagged(act.records(kind), kind))
     return out
 
 
 def user_study_with_setter(act: Activity) -> DataFrame:
     """user_id, study_id and the timeline position of the record that set it."""
+    return act.shared("study", lambda: first_study(study_candidates(act)))
+
+
+def first_study(candidates: DataFrame) -> DataFrame:
+    """The first candidate of each participant in timeline order."""
     first = F.min(F.struct("event_ms", "rank", "partition", "offset", "study_id")).alias("_f")
-    agg = study_candidates(act).groupBy("user_id").agg(first)
+    agg = candidates.groupBy("user_id").agg(first)
     return agg.select("user_id", F.col("_f.study_id").alias("study_id"),
                       F.struct(F.col("_f.event_ms").alias("event_ms"), F.col("_f.rank").alias("rank"),
                                F.col("_f.partition").alias("partition"),

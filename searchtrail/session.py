@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -32,6 +33,8 @@ def build_session(app_name: str = "searchtrail", master: str | None = None,
         "spark.ui.enabled": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        # Spark keeps the plans of finished queries in the driver's memory.
+        "spark.sql.ui.retainedExecutions": "20",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -77,6 +80,19 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def file_states(spark: SparkSession, path: str) -> tuple:
+    """Name, size and time of change of a file, or of each file in a folder."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    listed = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(target)
+    return tuple((s.getPath().toString(), s.getLen(), s.getModificationTime()) for s in listed)
+
+
+def output_dir(spark: SparkSession, folder: str) -> str:
+    """The folder in the shared folder for the results of jobs over the input ``folder``.
+    It is the same in every run, so that a rerun finds and replaces its tables."""
+    return f"{shared_dir(spark)}/output/{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a table of its own in the shared folder and read it back.
 

@@ -87,14 +87,6 @@ def snapshot_from_state(state: DataFrame) -> DataFrame:
                        F.col("_l.study_id").alias("study_id"), F.col("_l.record_ms").alias("record_ms"))
 
 
-def upsert_metric_snapshot(raw: DataFrame, existing_state: DataFrame | None = None) -> DataFrame:
-    """The current-value table of the feed, optionally merged into an earlier state."""
-    state = snapshot_state(raw)
-    if existing_state is not None:
-        state = merge_snapshot_state(existing_state, state)
-    return snapshot_from_state(state)
-
-
 # --- reference SQL (DuckDB) over the raw ``metric_feed`` table -------------------------
 
 _FEED_DISTINCT_SQL = """(SELECT DISTINCT ON (topic, partition, "offset") *,

@@ -170,26 +170,6 @@ def quarantine_topic(raw: DataFrame, spec: TopicSpec) -> DataFrame:
         "topic", "partition", "offset", "key", "value", "record_ms", "reason")
 
 
-def ingest_visited_links(raw: DataFrame) -> DataFrame:
-    return decode_topic(raw, VISITS)
-
-
-def ingest_keystrokes(raw: DataFrame) -> DataFrame:
-    return decode_topic(raw, KEYSTROKES)
-
-
-def ingest_search_queries(raw: DataFrame) -> DataFrame:
-    return decode_topic(raw, QUERIES)
-
-
-def ingest_app_events(raw: DataFrame) -> DataFrame:
-    return decode_topic(raw, APP_EVENTS)
-
-
-def ingest_bookmarks(raw: DataFrame) -> DataFrame:
-    return decode_topic(raw, BOOKMARKS)
-
-
 def quarantine_bad_records(raws: dict[str, DataFrame]) -> DataFrame:
     """Invalid records of several topics, keyed by kind (``visit``, ``bookmark``, ...)."""
     parts = [quarantine_topic(raw, SPECS[kind]) for kind, raw in raws.items()]

@@ -21,12 +21,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions.columns import KIND_RANK, is_page_url
 from ..plans import feed
 from ..plans.audits import windowed_cover_of
 from ..plans.inputs import Activity
 from ..plans.search_timer import AS_OF_MS, episodes_of, first_query_ticks, select_search_rows
+from ..session import written
 from ..sources import metric_feed, topics
 from .common import (append_batch, read_batches, read_latest, run_until_caught_up, topic_stream,
                      write_version)
@@ -204,11 +206,10 @@ def run_all_metrics(spark, sources: dict, out_dir: str, checkpoint: str, max_fil
                     f"{decoded_dir}/{topics.TABLE_OF_KIND[k]}/batch={batch_id}").select("user_id")
                 users = part if users is None else users.unionByName(part)
             users = users.distinct().persist()
-            act = Activity({})
-            for k, df in zip(sources, fresh):
-                act._cache[k] = df.join(users, "user_id", "left_semi")
-            current = feed.metric_snapshot(act)
-            updates = feed.all_metric_updates(act)
+            act = Activity.from_decoded({k: written(df.join(users, "user_id", "left_semi"), k)
+                                         for k, df in zip(sources, fresh)}, materialize=True)
+            ordered = written(feed.metric_updates_with_order(act), "updates")
+            updates, current = ordered.select(*feed.FEED_COLUMNS), feed.current_with_study(ordered, act)
             _replace_users(current_path, current, users, batch_id, current.schema)
             _replace_users(published_path, updates, users, batch_id, updates.schema)
             users.unpersist()
@@ -223,7 +224,4 @@ def run_all_metrics(spark, sources: dict, out_dir: str, checkpoint: str, max_fil
     q = (union.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     run_until_caught_up(q)
-    empty = Activity({k: None for k in sources})
-    for k in sources:
-        empty._cache[k] = spark.createDataFrame([], topics.decoded_schema(topics.SPECS[k]))
-    return read_latest(spark, current_path, feed.metric_snapshot(empty).schema)
+    return read_latest(spark, current_path, StructType.fromDDL(feed.CURRENT_SCHEMA))

@@ -5,6 +5,14 @@ import os
 import pytest
 
 from searchtrail.plans import jobs
+from searchtrail.plans.inputs import Activity
+
+
+@pytest.fixture(autouse=True)
+def whole_plans(monkeypatch):
+    """Leave shared results unwritten, so that a plan reaches from the raw topics to the result."""
+    monkeypatch.setattr(jobs, "_act", Activity.from_folder)
+
 
 CORE = ["total_cover", "relevant_bookmarks", "bookmark_precision", "writing_time", "page_stay",
         "total_page_stay", "precision_changelog", "first_query_time", "keystroke_last_boundary",
