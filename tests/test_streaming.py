@@ -73,6 +73,19 @@ def test_restart_neither_loses_nor_repeats(spark, split_folder, data_root):
     same(got.select(*want.columns), want)
 
 
+@pytest.mark.parametrize("name,batch,table", [("stream_windowed_cover", "windowed_cover", "visitedlinks"),
+                                              ("stream_metric_snapshot_upsert", "upsert_metric_snapshot", "metric_feed")])
+def test_job_goes_on_in_its_folder(spark, split_folder, data_root, name, batch, table):
+    """A job called again with its folder adds what is new to what it had."""
+    live, run = tempfile.mkdtemp(prefix="live-"), tempfile.mkdtemp(prefix="run-")
+    os.mkdir(os.path.join(live, f"{table}.parquet"))
+    src = os.path.join(split_folder, f"{table}.parquet")
+    for file in sorted(f for f in os.listdir(src) if f.endswith(".parquet")):
+        os.link(os.path.join(src, file), os.path.join(live, f"{table}.parquet", file))
+        got = getattr(stream_jobs, name)(spark, live, run_dir=run)
+    same(got, getattr(jobs, batch)(spark, os.path.join(data_root, "sf0.001")))
+
+
 def test_arrival_order_equals_event_order_for_in_order_input(spark):
     from builders import golden_session
     from searchtrail.plans import feed
