@@ -5,13 +5,17 @@ chains that follow them mark the text itself. A text's signatures are the distin
 hashes of such chains; its fingerprint is their sorted list, and two fingerprints are
 as alike as the sets overlap (Jaccard).
 
-A text with hardly any such chains takes one from every word, and a text without
-words a single one from its characters. Null and empty texts have none; they are like
+Where no such chain is near, as in lists and menus, every word starts one. This depends
+only on the words around it, so an edit changes no signatures elsewhere in the text. A
+text without words has a single one from its characters. Null and empty texts have none; they are like
 each other and like nothing else.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +32,8 @@ qui sa se ses son sont sur un une vous
 al como con del el ella ellos en era esta este fue ha la las lo los más me muy no o para pero por se sin su sus sí una
 uno y ya yo
 """.split()
-#: Texts with fewer chains take one from every word.
-FEW_CHAINS = 4
+#: Where this many words hold no word that follows a common one, every word starts a chain.
+REACH = 8
 
 
 def signatures(text: Column) -> Column:
@@ -37,23 +41,22 @@ def signatures(text: Column) -> Column:
     text = F.coalesce(text, F.lit(""))
     common = sorted(set(COMMON_WORDS))
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    # Content words are odd hashes, common words 0.
-    coded = F.transform(words, lambda w: F.when(w.isin(common), F.lit(0).cast("long")).otherwise(F.xxhash64(w).bitwiseOR(F.lit(1))))
-
-    def chains(codes: Column) -> Column:
-        # A content word that follows no common word gets an even number.
-        marked = F.filter(F.transform(codes, lambda c, i: F.when(
-            (c == 0) | (F.get(codes, i - 1) == 0), c).otherwise(c - 1)), lambda c: c != 0)
+    # Content words are odd hashes, common words even ones.
+    coded = F.transform(words, lambda w: F.when(w.isin(common), F.xxhash64(w).bitwiseAND(F.lit(-2))).otherwise(F.xxhash64(w).bitwiseOR(F.lit(1))))
+
+    def chains(codes: Column, anchors: Column) -> Column:
+        # Words that start a chain are odd numbers now, other content words even ones.
+        near = lambda i: reduce(or_, [F.get(anchors, i - k).eqNullSafe(F.lit(True)) for k in range(1, REACH)])
+        marked = F.filter(F.transform(codes, lambda c, i: F.when(F.get(anchors, i) | ~near(i), c.bitwiseOR(F.lit(1))).when(c % 2 != 0, c - 1)),
+                          lambda c: c.isNotNull())
         return let(marked, lambda m: F.filter(F.transform(m, lambda c, i: F.when(
             c % 2 != 0, F.hash(c, F.get(m, i + 1).bitwiseOR(F.lit(1))))), lambda s: s.isNotNull()))
 
-    def every_word(codes: Column) -> Column:
-        return F.transform(codes, lambda c, i: F.hash(c, F.get(codes, i + 1)))
+    def anchors(codes: Column) -> Column:
+        return F.transform(codes, lambda c, i: (c % 2 != 0) & F.coalesce(F.get(codes, i - 1) % 2 == 0, F.lit(False)))
 
-    found = let(coded, lambda codes: let(chains(codes), lambda s: F.when(F.size(s) >= FEW_CHAINS, s)
-                                         .when(F.size(codes) > 0, every_word(codes))
-                                         .when(text != "", F.array(F.hash(text)))
-                                         .otherwise(F.array().cast("array<int>"))))
+    found = let(coded, lambda codes: F.when(F.size(codes) > 0, let(anchors(codes), lambda at: chains(codes, at)))
+                .when(text != "", F.array(F.hash(text))).otherwise(F.array().cast("array<int>")))
     return F.array_sort(F.array_distinct(found))
 
 

@@ -167,6 +167,14 @@ def test_fingerprints_tell_edits_from_other_texts(spark):
     assert near[0] > 0.4 > 0.1 > near[1] and tuple(empty) == (1.0, 0.0)
 
 
+def test_fingerprints_of_lists_survive_added_prose(spark):
+    items = [f"item{i}" for i in range(90)]
+    prose = " ".join(f"the word{i} of" for i in range(10))
+    rows = spark.createDataFrame([(" ".join(items), " ".join(items[:70]) + " " + prose)], "a string, b string")
+    [near] = rows.select(fingerprints.likeness(*[fingerprints.signatures(F.col(c)) for c in "ab"])).first()
+    assert near > 0.6
+
+
 def test_quality_of_held_out_documents(spark, data_root):
     documents, labels = (spark.read.parquet(f"{data_root}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
     model = quality.fit_quality(documents, labels.where("doc_id % 4 <> 2"))
