@@ -4,7 +4,8 @@ Only trusted good documents are labelled; other web text is a mixture of good an
 bad. A linear model minimises the non-negative unbiased risk of that setting: the
 loss of good documents, weighted with the share of good text (the class prior), and
 what the loss of all text as "bad" exceeds the good text's part in it, never less
-than 0. The prior is estimated from the labelled rows.
+than 0. The prior is estimated from the labelled rows. All documents take part: the
+risk and its slope are sums that Spark adds up, so only those reach the driver.
 
 A text is described by how its characters follow one another, in classes that are
 the same for all languages, and by how its words repeat. Null counts as empty, and
@@ -13,6 +14,7 @@ an empty text has a score too.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,11 +22,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import written
 from .words import NON_SPACE, Words, split_words
 
-#: Documents used for fitting, of each kind: trusted ones and unlabelled ones.
-SAMPLE_DOCUMENTS = 1_500
-ROUNDS, STEP, DECAY = 600, 0.02, 1e-3
+#: Each round of fitting goes through all documents.
+ROUNDS, DECAY = 30, 1e-3
+#: Labels of documents: quality 1 and 0, and none.
+GOOD, BAD, FREE = 1, 0, -1
 
 
 def _character_classes() -> np.ndarray:
@@ -89,80 +93,139 @@ class QualityModel:
         return good(text)
 
 
-def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> QualityModel:
-    """Fit on up to ``sample`` trusted documents, those that ``labels`` (doc_id,
-    quality) marks 1, and as many others without a label.
+def fit_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fit on all documents: trusted are those that ``labels`` (doc_id, quality) marks
+    1, and unlabelled those that it doesn't list.
 
-    The choice depends on ids alone. Without labels every text counts as good.
+    Without labels every text counts as good.
     """
-    known = labels.where("doc_id is not null and quality is not null").select("doc_id", "quality")
+    known = labels.where("doc_id is not null").select("doc_id", "quality")
     prior = known.agg(F.avg(F.col("quality").cast("double"))).first()[0]
-    free = documents.select("doc_id").where("doc_id is not null").join(labels.select("doc_id"), "doc_id", "left_anti")
-    chosen = {1: _chosen(known.where("quality = 1"), sample), 0: _chosen(known.where("quality = 0"), sample // 2),
-              -1: _chosen(free, sample)}
-    rows = _sampled(documents, chosen)
-    good, bad, mixed = (rows[kind] for kind in chosen)
-    if prior is None or not len(good) or not len(mixed):
-        return QualityModel(np.zeros(FEATURES), np.ones(FEATURES), np.zeros(FEATURES), 2.0)
-    return _calibrated(_fit(good, mixed, min(max(prior, 0.05), 0.98)), good, bad)
-
-
-def _chosen(rows: DataFrame, n: int) -> list[int]:
-    return [r[0] for r in rows.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(n).collect()]
-
-
-def _sampled(documents: DataFrame, chosen: dict[int, list[int]]) -> dict[int, np.ndarray]:
-    """Features of the documents with the chosen ids, by kind."""
+    neutral = QualityModel(np.zeros(FEATURES), np.ones(FEATURES), np.zeros(FEATURES), 2.0)
+    if prior is None:
+        return neutral
+    rows = written(_described(documents, known), "quality-features")
+    counts, mean, scale = _moments(rows)
+    if not counts[GOOD] or not counts[FREE]:
+        return neutral
+    return _calibrated(_fit(rows, counts, mean, scale, min(max(prior, 0.05), 0.98)), rows)
+
+
+def _described(documents: DataFrame, known: DataFrame) -> DataFrame:
+    """The kind and the features of each document."""
     @F.arrow_udf("binary")
     def described(texts: pa.Array) -> pa.Array:
-        return pa.array([row.astype(np.float16).tobytes() for w in split_words(texts, NON_SPACE) for row in _features(w)], pa.binary())
-
-    wanted = documents.sparkSession.createDataFrame([(i, kind) for kind, ids in chosen.items() for i in ids],
-                                                    "doc_id long, kind int")
-    found = (documents.select("doc_id", "text").join(F.broadcast(wanted), "doc_id")
-             .select("doc_id", "kind", described(F.col("text")).alias("x")).orderBy("doc_id", "x").collect())
-    return {kind: np.frombuffer(b"".join(r["x"] for r in found if r["kind"] == kind), dtype=np.float16)
-            .reshape(-1, FEATURES + 1).astype(np.float32) for kind in chosen}
-
-
-def _fit(good: np.ndarray, mixed: np.ndarray, prior: float) -> QualityModel:
-    mean, scale = mixed[:, :-1].mean(axis=0), mixed[:, :-1].std(axis=0) + 0.02
-    p, u = _standard(good, mean, scale), _standard(mixed, mean, scale)
-    w, bias = np.zeros(FEATURES, dtype=np.float32), np.float32(np.log(prior / (1 - prior)))
-    moments = [np.zeros(FEATURES + 1), np.zeros(FEATURES + 1)]
-    for step in range(1, ROUNDS + 1):
-        good_p, good_u = (1 / (1 + np.exp(-np.clip(x @ w + bias, -30, 30))) for x in (p, u))
-        # Logistic losses: -log s as "good" and -log(1 - s) as "bad".
-        rest = -np.log(1 - good_u + 1e-7).mean() + prior * np.log(1 - good_p + 1e-7).mean()
-        as_bad_p, as_bad_u = good_p / len(p), good_u / len(u)
-        pull_p = prior * (good_p - 1) / len(p)
-        if rest >= 0:
-            pull_p, pull_u = pull_p - prior * as_bad_p, as_bad_u
-        else:  # the estimate fell below 0, which only overfitting does: step back
-            pull_p, pull_u = prior * as_bad_p, -as_bad_u
-        slope = np.append(pull_p @ p + pull_u @ u + DECAY * w, pull_p.sum() + pull_u.sum())
-        moments[0] = 0.9 * moments[0] + 0.1 * slope
-        moments[1] = 0.999 * moments[1] + 0.001 * slope**2
-        change = STEP * (moments[0] / (1 - 0.9**step)) / (np.sqrt(moments[1] / (1 - 0.999**step)) + 1e-8)
-        w = (w - change[:-1]).astype(np.float32)
-        bias = np.float32(bias - change[-1])
-    return QualityModel(mean, scale, w, float(bias))
-
-
-def _calibrated(model: QualityModel, good: np.ndarray, bad: np.ndarray) -> QualityModel:
+        return pa.array([row.tobytes() for w in split_words(texts, NON_SPACE) for row in _features(w)], pa.binary())
+
+    kinds = known.select("doc_id", F.coalesce(F.col("quality").cast("int"), F.lit(-2)).alias("kind")).distinct()
+    return (documents.select("doc_id", "text").join(kinds, "doc_id", "left")
+            .select(F.coalesce("kind", F.lit(FREE)).alias("kind"), described(F.col("text")).alias("x")))
+
+
+def _matrix(x: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(x.to_pylist()), dtype=np.float32).reshape(-1, FEATURES + 1)
+
+
+def _total(rows: DataFrame, of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of ``of`` over all rows; it gets kinds and features of some at a time."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                found = of(part["kind"].to_numpy(), _matrix(part["x"]).astype(np.float64))
+                total = found if total is None else total + found
+        if total is not None:
+            yield pa.record_batch([pa.array([total.tobytes()], pa.binary())], ["total"])
+
+    return sum((np.frombuffer(r["total"]) for r in rows.mapInArrow(add, "total binary").collect()), np.zeros(1))
+
+
+def _moments(rows: DataFrame) -> tuple[dict[int, float], np.ndarray, np.ndarray]:
+    """The number of documents of each kind, and mean and spread of unlabelled ones."""
+    kinds = (GOOD, BAD, FREE)
+
+    def sums(kind: np.ndarray, x: np.ndarray) -> np.ndarray:
+        free = x[kind == FREE, :-1]
+        return np.concatenate([[np.count_nonzero(kind == k) for k in kinds], free.sum(axis=0), (free**2).sum(axis=0)])
+
+    found = np.broadcast_to(_total(rows, sums), 3 + 2 * FEATURES)
+    counts = dict(zip(kinds, found, strict=False))
+    mean, square = found[3:].reshape(2, -1) / max(1, counts[FREE])
+    return counts, mean, np.sqrt(np.maximum(square - mean**2, 0)) + 0.02
+
+
+def _fit(rows: DataFrame, counts: dict[int, float], mean: np.ndarray, scale: np.ndarray, prior: float) -> QualityModel:
+    def risk(at: np.ndarray) -> tuple[float, np.ndarray]:
+        """The risk of weights and bias ``at``, and its slope."""
+        def losses(kind: np.ndarray, x: np.ndarray) -> np.ndarray:
+            z = np.append((x[:, :-1] - mean) / scale * x[:, -1:], np.ones((len(x), 1)), axis=1)
+            raw = z @ at
+            chance = 1 / (1 + np.exp(-np.clip(raw, -30, 30)))
+            free, good = kind == FREE, kind == GOOD
+            loss = [free @ np.logaddexp(0, raw), good @ np.logaddexp(0, raw), good @ np.logaddexp(0, -raw)]
+            return np.column_stack([loss, np.stack([free * chance, good * chance, good * (chance - 1)]) @ z]).ravel()
+
+        free_bad, good_bad, good_good = _total(rows, losses).reshape(3, -1)
+        rest = free_bad / counts[FREE] - prior * good_bad / counts[GOOD]
+        # An estimate below 0 comes from overfitting alone and counts as 0.
+        whole = prior * good_good / counts[GOOD] + (rest if rest[0] > 0 else 0)
+        weights = np.append(at[:-1], 0)
+        return whole[0] + DECAY / 2 * weights @ weights, whole[1:] + DECAY * weights
+
+    found = _least(risk, np.append(np.zeros(FEATURES), np.log(prior / (1 - prior))))
+    return QualityModel(mean, scale, found[:-1], float(found[-1]))
+
+
+def _least(value_and_slope: Callable[[np.ndarray], tuple[float, np.ndarray]], at: np.ndarray) -> np.ndarray:
+    """Where a function is least, by L-BFGS from ``at``."""
+    value, slope = value_and_slope(at)
+    past: list[tuple[np.ndarray, np.ndarray]] = []
+    for _ in range(ROUNDS):
+        way, parts = -slope, []
+        for step, bend in reversed(past):
+            parts.append(step @ way / (step @ bend))
+            way = way - parts[-1] * bend
+        way = way * (past[-1][0] @ past[-1][1] / (past[-1][1] @ past[-1][1]) if past else 1 / max(1, np.linalg.norm(slope)))
+        for (step, bend), part in zip(past, reversed(parts), strict=True):
+            way = way + (part - bend @ way / (step @ bend)) * step
+        size = 1.0
+        while (new := value_and_slope(at + size * way))[0] > value + 1e-4 * size * (slope @ way):
+            size /= 4
+            if size < 1e-3:
+                return at
+        step, bend = size * way, new[1] - slope
+        if step @ bend > 1e-12:
+            past.append((step, bend))
+        gain, at, value, slope = value - new[0], at + step, *new
+        if gain < 1e-5:
+            break
+    return at
+
+
+def _calibrated(model: QualityModel, rows: DataFrame) -> QualityModel:
     """``model`` with its result stretched and shifted to fit labelled rows of both
     kinds, by logistic regression on that one number (Platt scaling)."""
-    if not len(bad):
+    @F.arrow_udf("double")
+    def result(x: pa.Array) -> pa.Array:
+        return pa.array(model.raw(_matrix(x)).astype(np.float64))
+
+    # Results are counted in steps of a hundredth, so few rows stand for all documents.
+    found = (rows.where(F.col("kind").isin(GOOD, BAD)).groupBy("kind", F.round(result("x"), 2).alias("raw"))
+             .count().orderBy("kind", "raw").collect())
+    kind, raw, times = np.array([tuple(r) for r in found], dtype=np.float64).T
+    good, bad = times[kind == GOOD].sum(), times[kind == BAD].sum()
+    if not bad:
         return model
-    raw = model.raw(np.concatenate([good, bad]))
-    middle, width = raw.mean(), raw.std() + 1e-6
+    middle = np.average(raw, weights=times)
+    width = np.sqrt(np.average((raw - middle) ** 2, weights=times)) + 1e-6
     x = np.stack([(raw - middle) / width, np.ones(len(raw))], axis=1)
-    target = np.repeat([(len(good) + 1) / (len(good) + 2), 1 / (len(bad) + 2)], [len(good), len(bad)])
+    target = np.where(kind == GOOD, (good + 1) / (good + 2), 1 / (bad + 2))
     a = np.array([1.0, 0.0])
     for _ in range(100):
         chance = 1 / (1 + np.exp(-np.clip(x @ a, -30, 30)))
-        bend = (x * (chance * (1 - chance))[:, None]).T @ x + 1e-3 * np.eye(2)
-        change = np.linalg.solve(bend, x.T @ (chance - target))
+        bend = (x * (times * chance * (1 - chance))[:, None]).T @ x + 1e-3 * np.eye(2)
+        change = np.linalg.solve(bend, x.T @ (times * (chance - target)))
         a -= change * min(1, 2 / (np.abs(change).max() + 1e-12))
     return QualityModel(model.mean, model.scale, model.weights * a[0] / width,
                         float((model.bias - middle) * a[0] / width + a[1]))

@@ -180,3 +180,13 @@ def test_quality_of_held_out_documents(spark, data_root):
     model = quality.fit_quality(documents, labels.where("doc_id % 4 <> 2"))
     held = documents.join(labels.where("doc_id % 4 = 2"), "doc_id").select((model.score(F.col("text")) >= 0.7).cast("int").alias("p"), "quality")
     assert held.where("p = quality").count() >= 0.95 * held.count()
+
+
+def test_quality_is_learnt_from_every_document(spark):
+    rare = [f"plain words {a}{b} here" for a in "#$%&*+" for b in "=@^~|"]
+    texts = ["plain words and nothing else"] * 4000 + rare
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(40)], "doc_id long, quality int")
+    model = quality.fit_quality(documents, labels)
+    pairs = {quality._CLASSES[ord(t[12])] * quality._KINDS + quality._CLASSES[ord(t[13])] for t in rare}
+    assert len(pairs) == len(rare) and all(model.mean[p] > 0 for p in pairs)
