@@ -20,7 +20,9 @@ _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 
 @functools.lru_cache(maxsize=2)
 def encoder(path: str | None = None) -> Callable[[str], list[int]]:
-    """A function from a text to its ids without special tokens, one per worker.
+    """A function from a text to its ids, one per worker. Added tokens of the vocabulary,
+    such as ``<|endoftext|>``, get their own id where a text spells them out; none are
+    put around it.
 
     Where ids follow the order of merges, as in most byte-level vocabularies, the
     ids are also ranks, which ``tiktoken`` encodes several times faster; otherwise
@@ -33,12 +35,13 @@ def encoder(path: str | None = None) -> Callable[[str], list[int]]:
     pairs = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
     first = min((vocab[a + b] for a, b in pairs), default=0)
     if (spec["normalizer"] is None and before.get("type") == "ByteLevel" and not before["add_prefix_space"]
-            and before.get("use_regex", True) and all(vocab[a + b] == first + i for i, (a, b) in enumerate(pairs))):
-        letters, added = _byte_letters(), {t["content"] for t in spec["added_tokens"]}
+            and before.get("use_regex", True) and not any(t[k] for t in spec["added_tokens"] for k in ("lstrip", "rstrip", "single_word"))
+            and all(vocab[a + b] == first + i for i, (a, b) in enumerate(pairs))):
+        letters, added = _byte_letters(), {t["content"]: t["id"] for t in spec["added_tokens"]}
         ranks = {bytes(letters[c] for c in token): rank for token, rank in vocab.items() if token not in added}
-        return tiktoken.Encoding("text", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        fast = tiktoken.Encoding("text", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=added)
+        return functools.partial(fast.encode, allowed_special="all")
     whole = Tokenizer.from_file(path)
-    whole.encode_special_tokens = True
     return lambda text: whole.encode(text, add_special_tokens=False).ids
 
 

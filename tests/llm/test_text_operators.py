@@ -4,15 +4,17 @@ All texts, secrets and control strings here are invented for the tests.
 """
 
 import hashlib
+import os
 import random
 import re
 
 import pytest
 
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from searchtrail.llm import (
-    chat, decontamination, fingerprints, main_text, near_duplicates, packing, quality, secrets, url_filter, warc,
+    chat, decontamination, fingerprints, main_text, near_duplicates, packing, quality, secrets, tokens, url_filter, warc,
 )
 
 LOWER = {i: i + 32 for i in range(65, 91)}
@@ -100,6 +102,12 @@ def test_packing_fills_sequences_without_gaps(texts):
     assert packing.pack_documents(texts.limit(0)).count() == 0
 
 
+def test_added_tokens_in_texts_get_their_id():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], tokens.DEFAULT_VOCABULARY)
+    for text in ("one<|endoftext|> two", "<|endoftext|><|endoftext|>", "<|endoftext| >", " é 中"):
+        assert tokens.encoder()(text) == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 def test_fullest_combinations_reach_the_bound():
     rng = random.Random(1)
     counts = {}
