@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, main_text, near_duplicates, packing, quality, secrets, warc
+from . import byte_pairs, decontamination, filter_audit, main_text, near_duplicates, packing, quality, secrets, source_divergence, warc
 
 #: Documents are split into four folds by id; labels of this one are never learnt from.
 HELD_OUT_FOLD = 2
@@ -54,3 +54,18 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents by shingles of four words."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"), shingle=4)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each language, in every order of applying them."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of all documents' token ids and of the texts that these decode to."""
+    return byte_pairs.round_trip_report(_table(spark, folder, "documents"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words."""
+    return source_divergence.source_divergence(_table(spark, folder, "documents"))
