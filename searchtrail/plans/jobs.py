@@ -75,6 +75,18 @@ def decode_change_events(spark, folder):
     return write_table(change_events.decode_change_events_parsed(parsed), f"{out}/decoded/visit_changes")
 
 
+def visit_collection_snapshot(spark, folder):
+    """Merge the change events into the collection kept from earlier runs and set bad
+    records aside; events seen before change nothing."""
+    out = output_dir(spark, folder)
+    events = change_events.ordered_events(change_events.parse_change_events(_raw(spark, folder, "visit_changes")))
+    write_table(change_events.quarantine_change_events_parsed(events), f"{out}/rejected/visit_collection")
+    state, earlier = change_events.collection_state(events), read_table(spark, f"{out}/visit_collection")
+    if earlier is not None:
+        state = change_events.merge_collection_states(earlier, state)
+    return change_events.visit_collection(write_table(state, f"{out}/visit_collection"))
+
+
 def read_metric_feed(spark, folder):
     return metric_feed.read_metric_feed(_raw(spark, folder, "metric_feed"))
 
