@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import file_states, output_dir
 from ..sources import change_events, metric_feed, topics
 from ..sources.sinks import read_table, write_table
-from . import audits, expiry, feed, metrics, reports, search_timer, state_queries, study
+from . import audits, expiry, feed, metrics, reports, search_timer, searches, state_queries, study, topic_quality
 from .inputs import Activity, table_path
 
 
@@ -274,6 +274,28 @@ def study_metric_quantiles(spark, folder):
     return reports.study_metric_quantiles(_act(spark, folder))
 
 
+# --- searches and their outcomes -------------------------------------------------------------
+
+def query_outcomes(spark, folder):
+    return searches.query_outcomes(_act(spark, folder))
+
+
+def search_task_report(spark, folder):
+    return searches.search_task_report(_act(spark, folder), f"{output_dir(spark, folder)}/search_tasks")
+
+
+def query_reformulations(spark, folder):
+    return searches.query_reformulations(_act(spark, folder))
+
+
+def study_page_report(spark, folder):
+    return searches.study_page_report(_act(spark, folder))
+
+
+def topic_quality_report(spark, folder):
+    return topic_quality.topic_quality_report(_act(spark, folder).raw)
+
+
 # --- state lookups -----------------------------------------------------------------------
 
 def lookup_metric(spark, folder):

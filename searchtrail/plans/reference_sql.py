@@ -9,7 +9,7 @@ independently what the Spark jobs compute and are used by the tests.
 from __future__ import annotations
 
 from ..sources import change_events, metric_feed, topics
-from . import audits, expiry, metrics as m, reports, search_timer, state_queries
+from . import audits, expiry, metrics as m, reports, search_timer, searches, state_queries, topic_quality
 from .inputs import activity_ctes_sql
 
 
@@ -42,6 +42,7 @@ def statements() -> dict[str, str]:
         "expire_idle_metrics": expiry.EXPIRE_IDLE_METRICS_SQL.format(
             age=expiry.MAX_AGE_MS, as_of=expiry.AS_OF_MS, feed=metric_feed.READ_METRIC_FEED_SQL),
     }
+    out["topic_quality_report"] = topic_quality.TOPIC_QUALITY_REPORT_SQL
     after_act = {
         "user_study": m.USER_STUDY_SQL,
         "study_conflicts": audits.STUDY_CONFLICTS_SQL,
@@ -71,6 +72,9 @@ def statements() -> dict[str, str]:
         "distinct_links": audits.DISTINCT_LINKS_SQL,
         "windowed_cover": audits.WINDOWED_COVER_SQL,
         "user_event_timeline": audits.USER_EVENT_TIMELINE_SQL,
+        "query_outcomes": searches.QUERY_OUTCOMES_SQL,
+        "search_task_report": searches.SEARCH_TASKS_SQL,
+        "study_page_report": searches.STUDY_PAGE_REPORT_SQL,
         "first_page_visits_ttl": expiry.FIRST_PAGE_VISITS_TTL_SQL,
         "total_cover_expiring": expiry.TOTAL_COVER_EXPIRING_SQL,
     }
