@@ -1,38 +1,34 @@
 """Stateful streaming jobs: live page cover, one-minute cover windows, the
-first-wins study, the metric snapshot, first-query timers and all nine metrics.
+first-wins study, the metric snapshot and first-query timers.
 
 Two patterns are used:
 
 * Built-in streaming state where the metric is an order-free aggregate: distinct
   (participant, url) pairs, counts, minima. These queries run in update mode and
-  each micro-batch's changed rows are merged into a versioned table by a
-  commutative merge (max of a count, min of a first visit), so the result does
-  not depend on how input is split into batches or in which order it arrives.
-* Incremental recomputation per participant where the metric depends on order
-  (pairing, gaps, timers): each micro-batch is ingested exactly once into the
-  decoded tables and the metrics of the participants it touched are recomputed
-  from those tables with the batch operators, replacing their earlier rows.
-
-Every write is keyed by the batch id and merges read only versions written by
-earlier batches, so a replayed batch after a failure writes the same output.
+  each micro-batch appends the rows that changed to a keyed table, whose newest rows
+  are the result, however input is split into batches and in whatever order it comes.
+* Recomputation per participant for the first-query timers: each micro-batch's search
+  rows are stored once, and the ticks of the participants it touched are worked out
+  from those rows with the batch operators, replacing their earlier ticks.
+
+All nine metrics together are in ``participants``.
+
+Every write is keyed by the batch id and merges read only what earlier batches wrote,
+so a replayed batch after a failure writes the same output.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ..functions.columns import KIND_RANK, is_page_url
-from ..plans import feed
 from ..plans.audits import windowed_cover_of
-from ..plans.inputs import Activity
 from ..plans.search_timer import AS_OF_MS, episodes_of, first_query_ticks, select_search_rows
-from ..session import written
 from ..sources import metric_feed, topics
-from .common import (append_batch, read_batches, read_latest, run_until_caught_up, topic_stream,
+from .common import (KeyedTable, append_batch, read_batches, read_latest, run_until_caught_up, topic_stream,
                      write_version)
-from .ingest import ingest_topic_batch, unseen_rows
+from .ingest import unseen_rows
 
 
 def _valid(stream: DataFrame, kind: str) -> DataFrame:
@@ -62,31 +58,18 @@ def study_updates(spark: SparkSession, sources: dict, max_files_per_trigger=None
     return union.groupBy("user_id").agg(F.min("f").alias("f"))
 
 
-def _merge_min(path: str, keys: list[str], col: str):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        old = read_latest(spark, path, batch.schema, before=batch_id)
-        merged = old.unionByName(batch).groupBy(*keys).agg(F.min(col).alias(col))
-        write_version(merged, path, batch_id)
-    return merge
-
-
-def _merge_max(path: str, keys: list[str], col: str):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        old = read_latest(spark, path, batch.schema, before=batch_id)
-        merged = old.unionByName(batch).groupBy(*keys).agg(F.max(col).alias(col))
-        write_version(merged, path, batch_id)
-    return merge
+def _keep(changes: DataFrame, path: str, keys: list[str], checkpoint: str) -> DataFrame:
+    """Run an aggregate in update mode until caught up. Each batch appends a row for every
+    key whose value changed; returns the newest row of every key."""
+    table = KeyedTable(path, keys, changes.schema)
+    run_until_caught_up(_start(changes, table.upsert, checkpoint))
+    return table.read(changes.sparkSession)
 
 
 def run_study(spark, sources, out_dir, checkpoint_dir, max_files_per_trigger=None) -> DataFrame:
     """Keep the captured study table up to date; returns (user_id, study_id)."""
-    q = _start(study_updates(spark, sources, max_files_per_trigger),
-               _merge_min(f"{out_dir}/study", ["user_id"], "f"), f"{checkpoint_dir}/study")
-    run_until_caught_up(q)
-    schema = study_updates(spark, sources).schema
-    return read_latest(spark, f"{out_dir}/study", schema).select("user_id", F.col("f.study_id").alias("study_id"))
+    kept = _keep(study_updates(spark, sources, max_files_per_trigger), f"{out_dir}/study", ["user_id"], f"{checkpoint_dir}/study")
+    return kept.select("user_id", F.col("f.study_id").alias("study_id"))
 
 
 # --- page cover ---------------------------------------------------------------------------
@@ -97,10 +80,8 @@ def run_total_cover(spark, visits_source, out_dir, checkpoint_dir, max_files_per
     pages = _valid(topic_stream(spark, visits_source, max_files_per_trigger), "visit") \
         .where(is_page_url("url")).select("user_id", "url")
     counts = pages.dropDuplicates(["user_id", "url"]).groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-    q = _start(counts, _merge_max(f"{out_dir}/cover", ["user_id"], "n"), f"{checkpoint_dir}/cover")
-    run_until_caught_up(q)
-    return read_latest(spark, f"{out_dir}/cover", counts.schema).select(
-        "user_id", F.col("n").cast("double").alias("value"))
+    kept = _keep(counts, f"{out_dir}/cover", ["user_id"], f"{checkpoint_dir}/cover")
+    return kept.select("user_id", F.col("n").cast("double").alias("value"))
 
 
 def run_first_visits(spark, visits_source, out_dir, checkpoint_dir, max_files_per_trigger=None) -> DataFrame:
@@ -108,10 +89,7 @@ def run_first_visits(spark, visits_source, out_dir, checkpoint_dir, max_files_pe
     pages = _valid(topic_stream(spark, visits_source, max_files_per_trigger), "visit").where(is_page_url("url"))
     firsts = pages.groupBy("user_id", "url").agg(
         F.min(F.struct("event_ms", "partition", "offset", "state")).alias("f"))
-    q = _start(firsts, _merge_min(f"{out_dir}/first_visits", ["user_id", "url"], "f"),
-               f"{checkpoint_dir}/first_visits")
-    run_until_caught_up(q)
-    rows = read_latest(spark, f"{out_dir}/first_visits", firsts.schema)
+    rows = _keep(firsts, f"{out_dir}/first_visits", ["user_id", "url"], f"{checkpoint_dir}/first_visits")
     return rows.select("user_id", "url", "f.state", "f.event_ms", "f.partition", "f.offset")
 
 
@@ -178,50 +156,3 @@ def run_first_query_ticks(spark, visits_source, out_dir, checkpoint, as_of_ms: i
     schema = first_query_ticks(episodes_of(spark.createDataFrame([], topics.decoded_schema(topics.VISITS))
                                            .select(*cols))).schema
     return read_latest(spark, ticks_path, schema)
-
-
-def run_all_metrics(spark, sources: dict, out_dir: str, checkpoint: str, max_files_per_trigger=None) -> DataFrame:
-    """All nine metrics over the live topics.
-
-    Each micro-batch (of all topics together) is ingested exactly once into the
-    decoded tables; the participants it touched have their updates and current
-    values recomputed from those tables and replaced in the published feed and
-    the current-value table.
-    """
-    decoded_dir = f"{out_dir}/decoded"
-    current_path, published_path = f"{out_dir}/current", f"{out_dir}/published"
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        batch = batch.persist()
-        try:
-            for kind in sources:
-                ingest_topic_batch(batch.where(F.col("_kind") == kind).drop("_kind"), batch_id, kind, decoded_dir)
-            fresh = [read_batches(s, f"{decoded_dir}/{topics.TABLE_OF_KIND[k]}",
-                                  topics.decoded_schema(topics.SPECS[k]), before=batch_id + 1)
-                     for k in sources]
-            users = None
-            for k, df in zip(sources, fresh):
-                part = s.read.schema(topics.decoded_schema(topics.SPECS[k])).parquet(
-                    f"{decoded_dir}/{topics.TABLE_OF_KIND[k]}/batch={batch_id}").select("user_id")
-                users = part if users is None else users.unionByName(part)
-            users = users.distinct().persist()
-            act = Activity.from_decoded({k: written(df.join(users, "user_id", "left_semi"), k)
-                                         for k, df in zip(sources, fresh)}, materialize=True)
-            ordered = written(feed.metric_updates_with_order(act), "updates")
-            updates, current = ordered.select(*feed.FEED_COLUMNS), feed.current_with_study(ordered, act)
-            _replace_users(current_path, current, users, batch_id, current.schema)
-            _replace_users(published_path, updates, users, batch_id, updates.schema)
-            users.unpersist()
-        finally:
-            batch.unpersist()
-
-    parts = [topic_stream(spark, src, max_files_per_trigger).withColumn("_kind", F.lit(kind))
-             for kind, src in sources.items()]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    q = (union.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    run_until_caught_up(q)
-    return read_latest(spark, current_path, StructType.fromDDL(feed.CURRENT_SCHEMA))
