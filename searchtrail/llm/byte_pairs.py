@@ -50,7 +50,7 @@ _HAS_YOUNG = re.compile(f"[{YOUNG_LETTERS}{YOUNG_NUMBERS}]")
 
 #: Pieces up to this many bytes are merged many at a time and remembered, at most this many.
 SHORT_PIECE = 32
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 #: Characters of text whose pieces are held at once.
 SLICE_CHARS = 2_000_000
 _NO_PAIR = 1 << 62
@@ -191,19 +191,21 @@ class Vocabulary:
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
             new = list(pieces)
+        whole = self.ranks.get
         short: dict[int, list[str]] = {}
         long = []
         for piece in new:
             data = piece.encode()
-            if data in self.ranks:
-                self.known[piece] = _packed([self.ranks[data]])
+            rank = whole(data)
+            if rank is not None:
+                self.known[piece] = rank.to_bytes(4, "little")
             elif len(data) > SHORT_PIECE:
-                self.known[piece] = _packed(self.merge(data))
+                self.known[piece] = np.array(self.merge(data), dtype="<u4").tobytes()
                 long.append(piece)
             else:
-                short.setdefault(max(4, 1 << (len(data) - 1).bit_length()), []).append(piece)
-        for width, group in short.items():
-            self.known.update(zip(group, self.merge_short([p.encode() for p in group], width), strict=True))
+                short.setdefault((len(data) - 1).bit_length(), []).append(piece)
+        for bits, group in short.items():
+            self.known.update(zip(group, self.merge_short([p.encode() for p in group], 1 << max(2, bits)), strict=True))
         return long
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
@@ -230,12 +232,13 @@ class Vocabulary:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids or b"", dtype="<u4").tolist()))
 
 
-def _packed(ids: list[int]) -> bytes:
-    return np.array(ids, dtype="<u4").tobytes()
-
-
 def _split(text: str) -> list[str]:
-    return (SPLIT if text.isascii() or not _HAS_YOUNG.search(text) else SPLIT_YOUNG).findall(text)
+    try:  # Latin-1 has no young letters, and encoding is quicker than looking for them.
+        text.encode("latin-1")
+        young = None
+    except UnicodeEncodeError:
+        young = _HAS_YOUNG.search(text)
+    return (SPLIT_YOUNG if young else SPLIT).findall(text)
 
 
 @functools.lru_cache(maxsize=2)
