@@ -1,20 +1,26 @@
 """Quality classifier for web text, learnt from positive and unlabelled documents.
 
-Only trusted good documents are labelled; other web text is a mixture of good and
-bad. A linear model minimises the non-negative unbiased risk of that setting: the
-loss of good documents, weighted with the share of good text (the class prior), and
-what the loss of all text as "bad" exceeds the good text's part in it, never less
-than 0. The prior is estimated from the labelled rows. All documents take part: the
-risk and its slope are sums that Spark adds up, so only those reach the driver.
+Only trusted good documents are labelled; web text at large is a mixture of good and
+bad. A linear model minimises the non-negative unbiased risk of that setting: the loss
+of good documents, weighted with the share of good text (the class prior), and what the
+loss of all text as "bad" exceeds the good text's part in it, never less than 0. The
+prior is estimated from the labelled rows.
+
+The loss is squared, so both parts of the risk follow from means of products of
+features. One pass over all documents adds these up inside Spark, one over the labelled
+ones does so for good text, and the model that minimises the risk is then solved for
+exactly, with no further rounds. No documents are left out.
 
 A text is described by how its characters follow one another, in classes that are
 the same for all languages, and by how its words repeat. Null counts as empty, and
-an empty text has a score too.
+an empty text has a score too. Labels without an id or quality are ignored; repeated
+ones count once. Without documents or without good labels every text has the same
+score.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,20 +31,21 @@ from pyspark.sql import functions as F
 from ..session import written
 from .words import NON_SPACE, Words, split_words
 
-#: Each round of fitting goes through all documents.
-ROUNDS, DECAY = 30, 1e-3
-#: Labels of documents: quality 1 and 0, and none.
-GOOD, BAD, FREE = 1, 0, -1
+#: How much large weights cost.
+DECAY = 0.03
+#: Punctuation and symbols that are alike in use.
+ALIKE = (" ", "\n", ".", ",;:", "!?", "'\"`", "()[]{}", "<>/=\\", "-_")
 
 
 def _character_classes() -> np.ndarray:
     """A class for each byte: lower case, upper case, digit, beyond ASCII, control
-    characters, and every other ASCII character for itself."""
+    characters, each group of ``ALIKE``, and all other symbols."""
     classes = np.full(256, 4)
+    classes[0x20:0x7F] = 5 + len(ALIKE)
     for kind, (low, high) in enumerate(((0x61, 0x7A), (0x41, 0x5A), (0x30, 0x39), (0x80, 0xFF))):
         classes[low:high + 1] = kind
-    own = [b for b in range(0x20, 0x7F) if not chr(b).isalnum()] + [0x0A]
-    classes[own] = 5 + np.arange(len(own))
+    for kind, characters in enumerate(ALIKE, 5):
+        classes[list(characters.encode())] = kind
     return classes
 
 
@@ -67,10 +74,6 @@ def _features(words: Words) -> np.ndarray:
     return out
 
 
-def _standard(rows: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> np.ndarray:
-    return ((rows[:, :-1] - mean) / scale * rows[:, -1:]).astype(np.float32)
-
-
 @dataclass
 class QualityModel:
     """Weights over standardised features."""
@@ -81,7 +84,7 @@ class QualityModel:
     bias: float
 
     def raw(self, rows: np.ndarray) -> np.ndarray:
-        return _standard(rows, self.mean, self.scale) @ self.weights + self.bias
+        return ((rows[:, :-1] - self.mean) / self.scale * rows[:, -1:]) @ self.weights + self.bias
 
     def score(self, text: Column) -> Column:
         """The chance that a text is good, from 0 to 1."""
@@ -94,115 +97,84 @@ class QualityModel:
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
-    """Fit on all documents: trusted are those that ``labels`` (doc_id, quality) marks
-    1, and unlabelled those that it doesn't list.
-
-    Without labels every text counts as good.
-    """
-    known = labels.where("doc_id is not null").select("doc_id", "quality")
-    prior = known.agg(F.avg(F.col("quality").cast("double"))).first()[0]
-    neutral = QualityModel(np.zeros(FEATURES), np.ones(FEATURES), np.zeros(FEATURES), 2.0)
-    if prior is None:
-        return neutral
-    rows = written(_described(documents, known), "quality-features")
-    counts, mean, scale = _moments(rows)
-    if not counts[GOOD] or not counts[FREE]:
-        return neutral
-    return _calibrated(_fit(rows, counts, mean, scale, min(max(prior, 0.05), 0.98)), rows)
-
-
-def _described(documents: DataFrame, known: DataFrame) -> DataFrame:
-    """The kind and the features of each document."""
+    """Fit on all documents as unlabelled text and on those that ``labels`` (doc_id,
+    quality) marks 1 as good text. Labels of 0 bear on the prior and the scale of scores."""
+    known = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality")).distinct()
+    described = documents.select("doc_id", _described(F.col("text")).alias("x"))
+    # The features are a fraction of the texts, so those alone are shuffled to the labels.
+    labelled = written(described.join(known, "doc_id").select("quality", "x"), "labelled-features")
+    whole, good = _moments(described), _moments(labelled.where("quality = 1"))
+    prior = known.agg(F.avg("quality")).first()[0]
+    if not whole[-1, -1] or not good[-1, -1]:
+        return QualityModel(np.zeros(FEATURES), np.ones(FEATURES), np.zeros(FEATURES), 2.0)
+    return _calibrated(_least_risk(whole, good, min(max(prior, 0.05), 0.98)), labelled)
+
+
+def _described(text: Column) -> Column:
+    """The features of each text as packed numbers."""
     @F.arrow_udf("binary")
     def described(texts: pa.Array) -> pa.Array:
         return pa.array([row.tobytes() for w in split_words(texts, NON_SPACE) for row in _features(w)], pa.binary())
 
-    kinds = known.select("doc_id", F.coalesce(F.col("quality").cast("int"), F.lit(-2)).alias("kind")).distinct()
-    return (documents.select("doc_id", "text").join(kinds, "doc_id", "left")
-            .select(F.coalesce("kind", F.lit(FREE)).alias("kind"), described(F.col("text")).alias("x")))
+    return described(text)
 
 
 def _matrix(x: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(x.to_pylist()), dtype=np.float32).reshape(-1, FEATURES + 1)
 
 
-def _total(rows: DataFrame, of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """The sum of ``of`` over all rows; it gets kinds and features of some at a time."""
+def _moments(rows: DataFrame) -> np.ndarray:
+    """Sums over all rows of the products of any two of: each feature times how sure it is,
+    how sure it is, and 1. Spark adds up what the tasks found, cell by cell."""
+    size = FEATURES + 2
+
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
+        total = np.zeros((size, size))
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                found = of(part["kind"].to_numpy(), _matrix(part["x"]).astype(np.float64))
-                total = found if total is None else total + found
-        if total is not None:
-            yield pa.record_batch([pa.array([total.tobytes()], pa.binary())], ["total"])
-
-    return sum((np.frombuffer(r["total"]) for r in rows.mapInArrow(add, "total binary").collect()), np.zeros(1))
-
-
-def _moments(rows: DataFrame) -> tuple[dict[int, float], np.ndarray, np.ndarray]:
-    """The number of documents of each kind, and mean and spread of unlabelled ones."""
-    kinds = (GOOD, BAD, FREE)
-
-    def sums(kind: np.ndarray, x: np.ndarray) -> np.ndarray:
-        free = x[kind == FREE, :-1]
-        return np.concatenate([[np.count_nonzero(kind == k) for k in kinds], free.sum(axis=0), (free**2).sum(axis=0)])
-
-    found = np.broadcast_to(_total(rows, sums), 3 + 2 * FEATURES)
-    counts = dict(zip(kinds, found, strict=False))
-    mean, square = found[3:].reshape(2, -1) / max(1, counts[FREE])
-    return counts, mean, np.sqrt(np.maximum(square - mean**2, 0)) + 0.02
-
-
-def _fit(rows: DataFrame, counts: dict[int, float], mean: np.ndarray, scale: np.ndarray, prior: float) -> QualityModel:
-    def risk(at: np.ndarray) -> tuple[float, np.ndarray]:
-        """The risk of weights and bias ``at``, and its slope."""
-        def losses(kind: np.ndarray, x: np.ndarray) -> np.ndarray:
-            z = np.append((x[:, :-1] - mean) / scale * x[:, -1:], np.ones((len(x), 1)), axis=1)
-            raw = z @ at
-            chance = 1 / (1 + np.exp(-np.clip(raw, -30, 30)))
-            free, good = kind == FREE, kind == GOOD
-            loss = [free @ np.logaddexp(0, raw), good @ np.logaddexp(0, raw), good @ np.logaddexp(0, -raw)]
-            return np.column_stack([loss, np.stack([free * chance, good * chance, good * (chance - 1)]) @ z]).ravel()
-
-        free_bad, good_bad, good_good = _total(rows, losses).reshape(3, -1)
-        rest = free_bad / counts[FREE] - prior * good_bad / counts[GOOD]
-        # An estimate below 0 comes from overfitting alone and counts as 0.
-        whole = prior * good_good / counts[GOOD] + (rest if rest[0] > 0 else 0)
-        weights = np.append(at[:-1], 0)
-        return whole[0] + DECAY / 2 * weights @ weights, whole[1:] + DECAY * weights
-
-    found = _least(risk, np.append(np.zeros(FEATURES), np.log(prior / (1 - prior))))
+                x = _matrix(batch.slice(at, 1000)["x"]).astype(np.float64)
+                v = np.column_stack([x[:, :-1] * x[:, -1:], x[:, -1], np.ones(len(x))])
+                total += v.T @ v
+        yield pa.record_batch([pa.array(np.arange(size * size, dtype=np.int32)), pa.array(total.ravel())], ["cell", "value"])
+
+    out = np.zeros(size * size)
+    for r in rows.select("x").mapInArrow(add, "cell int, value double").groupBy("cell").agg(F.sum("value").alias("value")).collect():
+        out[r["cell"]] = r["value"]
+    return out.reshape(size, size)
+
+
+def _least_risk(whole: np.ndarray, good: np.ndarray, prior: float) -> QualityModel:
+    """The model of least risk, from the moments of all text and of good text."""
+    n = whole[-1, -1]
+    mean = whole[:-2, -2] / max(whole[-2, -2], 1e-12)
+    square = np.diag(whole)[:-2] - 2 * mean * whole[:-2, -2] + mean**2 * whole[-2, -2]
+    scale = np.sqrt(np.maximum(square, 0) / n) + 0.02
+    # Moments of standardised features and 1 follow by a change of basis.
+    basis = np.zeros((FEATURES + 1, FEATURES + 2))
+    basis[:-1, :-2], basis[:-1, -2], basis[-1, -1] = np.diag(1 / scale), -mean / scale, 1
+    free, trusted = basis @ whole @ basis.T / n, basis @ good @ basis.T / good[-1, -1]
+    decay = np.diag(np.append(np.full(FEATURES, DECAY), 1e-6))
+
+    def solved(share: float) -> np.ndarray:
+        """Weights for good text's loss as good, and ``share`` of the rest of the risk."""
+        products = prior * (1 - share) * trusted + share * free
+        return np.linalg.solve(products + decay, prior * (1 + share) * trusted[-1] - share * free[-1])
+
+    def rest(w: np.ndarray) -> float:
+        """The loss of bad text as bad: that of all text less good text's part in it."""
+        return w @ free @ w + 2 * free[-1] @ w + 1 - prior * (w @ trusted @ w + 2 * trusted[-1] @ w + 1)
+
+    found = solved(1.0)
+    if rest(found) < 0:
+        # An estimate below 0 comes from overfitting alone: look for where it is 0.
+        low, high = 0.0, 1.0
+        for _ in range(30):
+            share = (low + high) / 2
+            low, high = (low, share) if rest(solved(share)) < 0 else (share, high)
+        found = solved(low)
     return QualityModel(mean, scale, found[:-1], float(found[-1]))
 
 
-def _least(value_and_slope: Callable[[np.ndarray], tuple[float, np.ndarray]], at: np.ndarray) -> np.ndarray:
-    """Where a function is least, by L-BFGS from ``at``."""
-    value, slope = value_and_slope(at)
-    past: list[tuple[np.ndarray, np.ndarray]] = []
-    for _ in range(ROUNDS):
-        way, parts = -slope, []
-        for step, bend in reversed(past):
-            parts.append(step @ way / (step @ bend))
-            way = way - parts[-1] * bend
-        way = way * (past[-1][0] @ past[-1][1] / (past[-1][1] @ past[-1][1]) if past else 1 / max(1, np.linalg.norm(slope)))
-        for (step, bend), part in zip(past, reversed(parts), strict=True):
-            way = way + (part - bend @ way / (step @ bend)) * step
-        size = 1.0
-        while (new := value_and_slope(at + size * way))[0] > value + 1e-4 * size * (slope @ way):
-            size /= 4
-            if size < 1e-3:
-                return at
-        step, bend = size * way, new[1] - slope
-        if step @ bend > 1e-12:
-            past.append((step, bend))
-        gain, at, value, slope = value - new[0], at + step, *new
-        if gain < 1e-5:
-            break
-    return at
-
-
 def _calibrated(model: QualityModel, rows: DataFrame) -> QualityModel:
     """``model`` with its result stretched and shifted to fit labelled rows of both
     kinds, by logistic regression on that one number (Platt scaling)."""
@@ -211,16 +183,15 @@ def _calibrated(model: QualityModel, rows: DataFrame) -> QualityModel:
         return pa.array(model.raw(_matrix(x)).astype(np.float64))
 
     # Results are counted in steps of a hundredth, so few rows stand for all documents.
-    found = (rows.where(F.col("kind").isin(GOOD, BAD)).groupBy("kind", F.round(result("x"), 2).alias("raw"))
-             .count().orderBy("kind", "raw").collect())
+    found = rows.groupBy("quality", F.round(result("x"), 2).alias("raw")).count().orderBy("quality", "raw").collect()
     kind, raw, times = np.array([tuple(r) for r in found], dtype=np.float64).T
-    good, bad = times[kind == GOOD].sum(), times[kind == BAD].sum()
+    good, bad = times[kind == 1].sum(), times[kind == 0].sum()
     if not bad:
         return model
     middle = np.average(raw, weights=times)
     width = np.sqrt(np.average((raw - middle) ** 2, weights=times)) + 1e-6
     x = np.stack([(raw - middle) / width, np.ones(len(raw))], axis=1)
-    target = np.where(kind == GOOD, (good + 1) / (good + 2), 1 / (bad + 2))
+    target = np.where(kind == 1, (good + 1) / (good + 2), 1 / (bad + 2))
     a = np.array([1.0, 0.0])
     for _ in range(100):
         chance = 1 / (1 + np.exp(-np.clip(x @ a, -30, 30)))

@@ -191,7 +191,7 @@ def test_quality_of_held_out_documents(spark, data_root):
 
 
 def test_quality_is_learnt_from_every_document(spark):
-    rare = [f"plain words {a}{b} here" for a in "#$%&*+" for b in "=@^~|"]
+    rare = [f"plain words {a}{b} here" for a in ".,!'(-#" for b in ".;?`[_"]
     texts = ["plain words and nothing else"] * 4000 + rare
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(40)], "doc_id long, quality int")
