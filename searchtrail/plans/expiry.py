@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.columns import BOOKMARK, UNBOOKMARK, guarded_ratio
 from ..operators.sequence import DEFAULT_BUCKET_MS, Lag, RunningSum, scan
 from ..operators.toggles import PAIR_BUCKET_MS, STREAM_ORDER
 from ..sources.metric_feed import read_metric_feed
 from .inputs import Activity
-from .metrics import accepted_bookmark_actions, closed_page_visits, typing_gaps
+from .metrics import TIMELINE_ORDER, closed_page_visits, relevant_user_bookmarks, typing_gaps
 
 MAX_AGE_MS = 3_600_000
 AS_OF_MS = 1774828800000
@@ -33,9 +34,9 @@ def _idle_runs(df: DataFrame, keys: list[str], order: list[str], time_col: str,
     return numbered.drop("_prev_t", "_start")
 
 
-def dedup_with_ttl(rows: DataFrame, max_age_ms: int = MAX_AGE_MS,
-                   bucket_ms: int = PAIR_BUCKET_MS) -> DataFrame:
-    """Rows accepted as new per (user_id, url) when the earlier acceptance is older
+def dedup_with_ttl(rows: DataFrame, max_age_ms: int = MAX_AGE_MS, bucket_ms: int = PAIR_BUCKET_MS,
+                   by: tuple[str, ...] = ("user_id", "url")) -> DataFrame:
+    """Rows accepted as new per key ``by`` when the earlier acceptance is older
     than ``max_age_ms``; repeats inside the age never refresh it.
 
     Acceptance is a recurrence (each accepted row sets the next cut-off), which no
@@ -45,14 +46,14 @@ def dedup_with_ttl(rows: DataFrame, max_age_ms: int = MAX_AGE_MS,
     the rows of longer runs are walked in order, by a JVM-side ``aggregate`` over
     the run's sorted times that keeps at most one accepted row per age interval.
     """
-    base = rows.select("user_id", "url", "event_ms", "partition", "offset")
-    keys = ["user_id", "url", "run"]
-    runs = _idle_runs(base, ["user_id", "url"], STREAM_ORDER, "event_ms", max_age_ms, bucket_ms)
+    base = rows.select(*by, "event_ms", "partition", "offset")
+    keys = [*by, "run"]
+    runs = _idle_runs(base, list(by), STREAM_ORDER, "event_ms", max_age_ms, bucket_ms)
     spans = runs.groupBy(*keys).agg(
         F.min(F.struct("event_ms", "partition", "offset")).alias("_first"),
         (F.max("event_ms") - F.min("event_ms")).alias("_span"))
     short = spans.where(F.col("_span") <= max_age_ms).select(
-        "user_id", "url", "_first.event_ms", "_first.partition", "_first.offset")
+        *by, "_first.event_ms", "_first.partition", "_first.offset")
     long_runs = runs.join(spans.where(F.col("_span") > max_age_ms).select(*keys), keys, "left_semi")
 
     seq = F.sort_array(F.collect_list(F.struct("event_ms", "partition", "offset")))
@@ -65,8 +66,8 @@ def dedup_with_ttl(rows: DataFrame, max_age_ms: int = MAX_AGE_MS,
                                      F.array_append(acc["kept"], x).alias("kept"))).otherwise(acc)
 
     walked = (long_runs.groupBy(*keys).agg(F.aggregate(seq, start, step)["kept"].alias("_kept"))
-              .select("user_id", "url", F.explode("_kept").alias("_a"))
-              .select("user_id", "url", "_a.event_ms", "_a.partition", "_a.offset"))
+              .select(*by, F.explode("_kept").alias("_a"))
+              .select(*by, "_a.event_ms", "_a.partition", "_a.offset"))
     return short.unionByName(walked)
 
 
@@ -107,39 +108,91 @@ def expire_idle_metrics(raw_feed: DataFrame, max_age_ms: int = MAX_AGE_MS,
     return expire_idle_metrics_of(read_metric_feed(raw_feed), max_age_ms, as_of_ms)
 
 
+def expiring_bookmark_actions(act: Activity, max_age_ms: int = MAX_AGE_MS, bucket_ms: int = PAIR_BUCKET_MS) -> DataFrame:
+    """Bookmark actions that count when an added bookmark is forgotten after ``max_age_ms``.
+
+    A page can then be added anew, and its removal counts only while the bookmark is
+    remembered. Removals cut the actions on a page into stretches. Within one, adds are
+    accepted like expiring page visits, and the removal that ends it looks at the last.
+    Returns user_id, the time columns and ``delta``, 1 or -1.
+    """
+    actions = relevant_user_bookmarks(act).where(F.col("action").isin(BOOKMARK, UNBOOKMARK))
+    removal = F.col("action") == UNBOOKMARK
+    # A removal still belongs to the stretch that it ends.
+    cut = scan(actions, ["user_id", "url"], STREAM_ORDER, [RunningSum("_removals", removal.cast("int"))], bucket_ms) \
+        .withColumn("stretch", F.col("_removals") - removal.cast("int"))
+    stretch = ("user_id", "url", "stretch")
+    added = dedup_with_ttl(cut.where(~removal), max_age_ms, bucket_ms, stretch)
+    last = added.groupBy(*stretch).agg(F.max("event_ms").alias("_added_ms"))
+    removed = cut.where(removal).join(last, list(stretch)).where(F.col("event_ms") - F.col("_added_ms") <= max_age_ms)
+    return added.withColumn("delta", F.lit(1)).select("user_id", *STREAM_ORDER, "delta").unionByName(
+        removed.select("user_id", *STREAM_ORDER, F.lit(-1).alias("delta")))
+
+
+def _expiring_precision(updates: DataFrame, per_run: DataFrame, max_age_ms: int, bucket_ms: int) -> DataFrame:
+    """Precision at every update of cover or bookmarks while both totals are remembered.
+
+    A total's expiry is an event of its own, which takes back what the run had reached, so
+    running sums over all events are what is remembered at any time.
+    """
+    both = F.col("type").isin("totalcover", "bmrelevant")
+    cover = F.col("type") == "totalcover"
+    mark = F.when(cover, 0).otherwise(1)
+
+    def event(df: DataFrame, at, rank: int, partition, offset, change, alive) -> DataFrame:
+        return df.select(
+            "user_id", at.alias("event_ms"), F.lit(rank).alias("rank"), partition.alias("partition"), offset.cast("long").alias("offset"),
+            F.when(cover, change).otherwise(0).alias("_dc"), F.when(cover, 0).otherwise(change).alias("_db"),
+            F.when(cover, alive).otherwise(0).alias("_ac"), F.when(cover, 0).otherwise(alive).alias("_ab"))
+
+    runs, none = per_run.where(both), F.lit(0)
+    begun = event(runs, F.col("first"), 1, mark, F.col("run"), none, F.lit(1))
+    gone = event(runs, F.col("last") + max_age_ms + 1, 0, mark, F.col("run"), -F.col("total"), F.lit(-1))
+    # Updates of both kinds may share partition and offset, so the kind is part of their rank.
+    changes = event(updates.where(both & cover), F.col("event_ms"), 2, F.col("partition"), F.col("offset"), F.col("delta"), none) \
+        .unionByName(event(updates.where(both & ~cover), F.col("event_ms"), 4, F.col("partition"), F.col("offset"), F.col("delta"), none))
+    state = scan(begun.unionByName(gone).unionByName(changes), ["user_id"], TIMELINE_ORDER,
+                 [RunningSum(out, change) for out, change in (("_c", "_dc"), ("_b", "_db"), ("_lc", "_ac"), ("_lb", "_ab"))], bucket_ms)
+    return state.where((F.col("rank") >= 2) & (F.col("_lc") > 0) & (F.col("_lb") > 0)).select(
+        "user_id", "event_ms", "rank", "partition", "offset", guarded_ratio("_b", "_c").alias("value"))
+
+
 def metrics_with_idle_expiry(act: Activity, max_age_ms: int = MAX_AGE_MS, as_of_ms: int = AS_OF_MS,
                              bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Totals recomputed with idle expiry, one row per (participant, metric).
 
     Each metric keeps its own clock: its state is cleared when it has not changed
-    for more than ``max_age_ms``, so the total restarts with the next update.
-    Page cover also lets urls count again once their dedup entry expires. Writing
+    for more than ``max_age_ms``, so the total restarts with the next update. Pages and
+    bookmarks seen before are forgotten separately, that long after they were taken in:
+    a page counts again, and removing a forgotten bookmark does nothing. Writing
     time also forgets the last keystroke and boundaries, so a gap longer than the
-    age is not counted. ``value`` is the total of the current run, ``runs`` the
-    number of restarts plus one and ``expired`` whether the state is gone by as_of.
+    age is not counted. Precision relates the totals remembered at its last update.
+    ``value`` is the value of the current run, ``runs`` the number of restarts plus one
+    and ``expired`` whether the state is gone by as_of.
     """
     cover = first_page_visits_ttl(act, max_age_ms).select(
-        "user_id", "event_ms", "partition", "offset", F.lit(1).alias("delta"), F.lit("totalcover").alias("type"))
-    bm = accepted_bookmark_actions(act).select(
-        "user_id", "event_ms", "partition", "offset",
-        F.when(F.col("action") == "Bookmark", 1).otherwise(-1).alias("delta"), F.lit("bmrelevant").alias("type"))
+        "user_id", *STREAM_ORDER, F.lit(1).alias("delta"), F.lit("totalcover").alias("type"))
+    bm = expiring_bookmark_actions(act, max_age_ms).withColumn("type", F.lit("bmrelevant"))
     wt = typing_gaps(act).where(F.col("gap_ms") <= max_age_ms).select(
-        "user_id", "event_ms", "partition", "offset", F.col("gap_ms").alias("delta"),
-        F.lit("writingtime").alias("type"))
+        "user_id", *STREAM_ORDER, F.col("gap_ms").alias("delta"), F.lit("writingtime").alias("type"))
     stay = closed_page_visits(act).where(F.col("exit_ms") > F.col("enter_ms")).select(
         "user_id", F.col("exit_ms").alias("event_ms"), F.col("exit_partition").alias("partition"),
         F.col("exit_offset").alias("offset"), (F.col("exit_ms") - F.col("enter_ms")).alias("delta"),
         F.lit("totalpagestay").alias("type"))
-    updates = cover.unionByName(bm).unionByName(wt).unionByName(stay)
+    updates = act.shared(f"expiring-updates-{max_age_ms}", lambda: cover.unionByName(bm).unionByName(wt).unionByName(stay))
     runs = _idle_runs(updates, ["user_id", "type"], STREAM_ORDER, "event_ms", max_age_ms, bucket_ms)
-    per_run = runs.groupBy("user_id", "type", "run").agg(F.sum("delta").alias("total"),
-                                                         F.max("event_ms").alias("last"))
-    agg = per_run.groupBy("user_id", "type").agg(
-        F.max_by("total", "run").alias("_t"), F.max("run").cast("long").alias("runs"),
-        F.max("last").alias("last_ms"))
+    per_run = runs.groupBy("user_id", "type", "run").agg(
+        F.sum("delta").alias("total"), F.min("event_ms").alias("first"), F.max("event_ms").alias("last"))
     scale = F.when(F.col("type").isin("writingtime", "totalpagestay"), F.lit(1000.0)).otherwise(F.lit(1.0))
-    return agg.select("user_id", "type", (F.col("_t") / scale).alias("value"), "runs", "last_ms",
-                      (F.lit(as_of_ms) - F.col("last_ms") > max_age_ms).alias("expired"))
+    totals = per_run.groupBy("user_id", "type").agg(
+        (F.max_by("total", "run") / F.first(scale)).alias("value"), F.max("run").alias("runs"), F.max("last").alias("last_ms"))
+    ratios = _idle_runs(_expiring_precision(updates, per_run, max_age_ms, bucket_ms), ["user_id"], TIMELINE_ORDER, "event_ms",
+                        max_age_ms, bucket_ms)
+    precision = ratios.groupBy("user_id").agg(
+        F.max_by("value", F.struct(*TIMELINE_ORDER)).alias("value"), F.max("run").alias("runs"), F.max("event_ms").alias("last_ms"))
+    return totals.unionByName(precision.withColumn("type", F.lit("precision"))).select(
+        "user_id", "type", "value", F.col("runs").cast("long").alias("runs"), "last_ms",
+        (F.lit(as_of_ms) - F.col("last_ms") > max_age_ms).alias("expired"))
 
 
 # --- reference SQL (DuckDB) ---------------------------------------------------------------

@@ -17,6 +17,8 @@ from .search_timer import first_query_time
 from .study import first_study, user_study, with_study, with_study_as_of
 
 FEED_COLUMNS = ["user_id", "type", "value", "study_id", "event_ms"]
+#: A rank after those of all records, for what happens at the end of a millisecond.
+AFTER_RECORDS = 9
 CURRENT_SCHEMA = "user_id string, type string, value double, study_id string"
 
 
@@ -125,9 +127,12 @@ def compat_updates(act: Activity) -> DataFrame:
         "event_ms", "partition", "offset")
     setter = compat_study_with_setter(act)
     wt = with_study_as_of(wt, setter, "event_ms", 0, "partition", "offset").select(*FEED_COLUMNS)
-    # Every update follows the record that set the study, so it carries that study.
-    ups = with_study(ups.drop("study_id"), setter)
-    return ups.select(*FEED_COLUMNS).unionByName(wt)
+    # Every update of a record follows the one that set the study, so it carries that study.
+    # The search timer ticks by itself and looks the study up each time.
+    tick, ups = F.col("type") == "firstquerytime", ups.drop("study_id")
+    ticks = with_study_as_of(ups.where(tick).withColumns({"partition": F.lit(0), "offset": F.lit(0).cast("long")}),
+                             setter, "event_ms", AFTER_RECORDS, "partition", "offset")
+    return with_study(ups.where(~tick), setter).select(*FEED_COLUMNS).unionByName(ticks.select(*FEED_COLUMNS)).unionByName(wt)
 
 
 def compat_study_with_setter(act: Activity) -> DataFrame:

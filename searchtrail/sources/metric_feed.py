@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .topics import is_whole_json
+
 BODY = T.StructType([T.StructField("value", T.DoubleType()),
                      T.StructField("metadata", T.StructType([T.StructField("studyId", T.StringType())]))])
 
@@ -23,7 +25,7 @@ def feed_records(raw: DataFrame) -> DataFrame:
     rec = raw.dropDuplicates(["topic", "partition", "offset"])
     return rec.select("topic", "partition", "offset", "key", "value",
                       F.unix_millis("timestamp").alias("record_ms"),
-                      F.coalesce(F.json_object_keys("value").isNotNull(), F.lit(False)).alias("ok"),
+                      (F.json_object_keys("value").isNotNull() & is_whole_json("value")).alias("ok"),
                       F.from_json("value", BODY).alias("_b"))
 
 

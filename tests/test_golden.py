@@ -163,3 +163,20 @@ def test_current_values_equal_snapshots(spark, data_root):
         got = current.where(f"type = '{type_name}'").select("user_id", "study_id", "value")
         want = fn(act)
         assert rows_of_spark(got, want.columns) == rows_of_spark(want, want.columns), type_name
+
+
+def test_legacy_ticks_before_the_study_is_known_carry_none(spark):
+    s = Topics().visit(0, "/session/search").key(2500).visit(4000, "/session/search-result")
+    got = feed.compat_updates(s.activity(spark)).where("type = 'firstquerytime'").orderBy("event_ms").collect()
+    assert [(r.event_ms - BASE, r.study_id) for r in got] == [(0, None), (1000, None), (2000, None), (3000, "u1")]
+
+
+def test_feed_values_with_text_after_the_object_are_skipped(spark):
+    from builders import ts
+    from searchtrail.sources.metric_feed import read_metric_feed, snapshot_from_state, snapshot_state
+    from searchtrail.streaming.common import TOPIC_SCHEMA
+
+    values = ['{"value": 2} x', '{"value": 3}', "[1]", " ", None]
+    raw = spark.createDataFrame([(f"u{i}", v, "totalcover", 0, i, ts(BASE)) for i, v in enumerate(values)], TOPIC_SCHEMA)
+    assert [(r.user_id, r.value) for r in read_metric_feed(raw).collect()] == [("u1", 3.0)]
+    assert [r.user_id for r in snapshot_from_state(snapshot_state(raw)).collect()] == ["u1"]
