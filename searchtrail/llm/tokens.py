@@ -25,8 +25,9 @@ def encoder(path: str | None = None) -> Callable[[str], list[int]]:
     put around it.
 
     Where ids follow the order of merges, as in most byte-level vocabularies, the
-    ids are also ranks, which ``tiktoken`` encodes several times faster; otherwise
-    ``tokenizers`` does the work. Both give the same ids.
+    ids are also ranks, which ``tiktoken`` encodes several times faster; otherwise, and
+    for texts with runs of white space too long for it, ``tokenizers`` does the work.
+    Both give the same ids.
     """
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
     with open(path, encoding="utf-8") as file:
@@ -40,9 +41,21 @@ def encoder(path: str | None = None) -> Callable[[str], list[int]]:
         letters, added = _byte_letters(), {t["content"]: t["id"] for t in spec["added_tokens"]}
         ranks = {bytes(letters[c] for c in token): rank for token, rank in vocab.items() if token not in added}
         fast = tiktoken.Encoding("text", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=added)
-        return functools.partial(fast.encode, allowed_special="all")
-    whole = Tokenizer.from_file(path)
-    return lambda text: whole.encode(text, add_special_tokens=False).ids
+
+        def encode(text: str) -> list[int]:
+            try:
+                return fast.encode(text, allowed_special="all")
+            except ValueError:  # its search for pieces ran out of stack
+                return _whole(path)(text)
+
+        return encode
+    return _whole(path)
+
+
+@functools.lru_cache(maxsize=2)
+def _whole(path: str) -> Callable[[str], list[int]]:
+    tokenizer = Tokenizer.from_file(path)
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def _byte_letters() -> dict[str, int]:
