@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import file_states, output_dir
 from ..sources import change_events, metric_feed, topics
 from ..sources.sinks import read_table, write_table
-from . import audits, expiry, feed, metrics, reports, search_timer, searches, state_queries, study, topic_quality
+from . import audits, expiry, feed, metrics, reports, search_styles, search_timer, searches, state_queries, study, topic_quality
 from .inputs import Activity, table_path
 
 
@@ -266,6 +266,10 @@ def study_summary(spark, folder):
     return reports.study_summary(_act(spark, folder))
 
 
+def search_style_groups(spark, folder):
+    return search_styles.search_style_groups(reports.user_metric_wide(_act(spark, folder)), f"{output_dir(spark, folder)}/search_styles")
+
+
 def approx_total_cover(spark, folder):
     return reports.approx_total_cover(_act(spark, folder))
 
