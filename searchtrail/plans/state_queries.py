@@ -69,38 +69,38 @@ def _window_rows(act: Activity) -> DataFrame:
     return windowed_cover(act).select("user_id", "window_start_ms", "value")
 
 
-def fetch_windows(act: Activity, log: DataFrame) -> DataFrame:
-    """One participant's one-minute cover windows starting within [from, to]."""
-    req = requests_of(log, "windowed").where(F.col("store") == WINDOW_STORE) \
-        .select("request_id", F.col("key").alias("user_id"), "from_ms", "to_ms")
-    joined = req.join(_window_rows(act), "user_id", "inner").where(
-        F.col("window_start_ms").between(F.col("from_ms"), F.col("to_ms")))
+def _windows_in_range(requests: DataFrame, windows: DataFrame, keys: list[str], bucket_ms: int) -> DataFrame:
+    """Windows starting within [from_ms, to_ms] of each request, with equal ``keys``.
+
+    A range condition alone would compare every request with every window. Instead both
+    sides get an hour bucket: each request is expanded to the buckets its range covers,
+    clipped to the span of the windows that exist, and joined on the bucket. That also
+    spreads the requests for a participant whom many ask for.
+    """
+    windows = windows.withColumn("_b", floor_div("window_start_ms", bucket_ms))
+    span = windows.agg(F.min("window_start_ms").alias("lo"), F.max("window_start_ms").alias("hi")).first()
+    if span["lo"] is None:  # no windows, so no span to clip to
+        requests = requests.limit(0)
+    lo, hi = F.greatest("from_ms", F.lit(span["lo"]).cast("long")), F.least("to_ms", F.lit(span["hi"]).cast("long"))
+    ranged = requests.where("from_ms <= to_ms").where(lo <= hi).withColumn(
+        "_b", F.explode(F.sequence(floor_div(lo, bucket_ms), floor_div(hi, bucket_ms))))
+    joined = ranged.join(windows, [*keys, "_b"]).where(F.col("window_start_ms").between(F.col("from_ms"), F.col("to_ms")))
     return joined.select("request_id", "user_id", "window_start_ms",
                          window_label("user_id", "window_start_ms").alias("label"), "value")
 
 
-def fetch_all_windows(act: Activity, log: DataFrame, bucket_ms: int = RANGE_BUCKET_MS) -> DataFrame:
-    """All participants' windows starting within [from, to], per request.
+def fetch_windows(act: Activity, log: DataFrame, bucket_ms: int = RANGE_BUCKET_MS) -> DataFrame:
+    """One participant's one-minute cover windows starting within [from, to], per request."""
+    req = requests_of(log, "windowed").where(F.col("store") == WINDOW_STORE) \
+        .select("request_id", F.col("key").alias("user_id"), "from_ms", "to_ms")
+    return _windows_in_range(req, _window_rows(act), ["user_id"], bucket_ms)
 
-    A range condition alone would be a nested-loop join. Instead both sides get an
-    hour bucket: each request is expanded to the buckets its range covers, clipped
-    to the span of the windows that exist, and joined on the bucket.
-    """
-    windows = _window_rows(act).withColumn("_b", floor_div("window_start_ms", bucket_ms))
-    span = windows.agg(F.min("window_start_ms").alias("lo"), F.max("window_start_ms").alias("hi")).first()
+
+def fetch_all_windows(act: Activity, log: DataFrame, bucket_ms: int = RANGE_BUCKET_MS) -> DataFrame:
+    """All participants' windows starting within [from, to], per request."""
     req = requests_of(log, "windowed_all").where(F.col("store") == WINDOW_STORE) \
         .select("request_id", "from_ms", "to_ms")
-    if span is None or span["lo"] is None:
-        return windows.limit(0).select(F.lit(None).cast("long").alias("request_id"), "user_id",
-                                       "window_start_ms", F.lit("").alias("label"), "value")
-    lo = F.greatest(F.col("from_ms"), F.lit(span["lo"]))
-    hi = F.least(F.col("to_ms"), F.lit(span["hi"]))
-    ranged = req.where(lo <= hi).withColumn(
-        "_b", F.explode(F.sequence(floor_div(lo, bucket_ms), floor_div(hi, bucket_ms))))
-    joined = ranged.join(windows, "_b", "inner").where(
-        F.col("window_start_ms").between(F.col("from_ms"), F.col("to_ms")))
-    return joined.select("request_id", "user_id", "window_start_ms",
-                         window_label("user_id", "window_start_ms").alias("label"), "value")
+    return _windows_in_range(req, _window_rows(act), [], bucket_ms)
 
 
 def read_state_requests(spark: SparkSession, path: str) -> DataFrame:

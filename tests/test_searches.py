@@ -90,3 +90,26 @@ def test_values_at_positions_of_a_sorted_list(spark):
         if values:
             want[key] = tuple(values[-(-p * len(values) // 100) - 1] for p in (50, 99, 100))
     assert got == want
+
+
+def test_window_lookups(spark):
+    from searchtrail.plans import state_queries
+
+    s = Topics()
+    for minute in (0, 1, 90, 200):
+        s.visit(60_000 * minute, f"/page/{minute}").visit(60_000 * minute, f"/page/{minute}", user="u2")
+    first = BASE // 60_000 * 60_000
+    asked = [(1, "windowed", "u1", first, first + 60_000), (1, "windowed", "u1", first, first + 60_000), (2, "windowed", "u1", 0, 10**15),
+             (3, "windowed", "u1", first + 1, first), (4, "windowed", "u1", None, first), (5, "windowed", "U1", 0, 10**15),
+             (6, "windowed_all", None, first + 1, first + 60_000 * 90)]
+    log = spark.createDataFrame([(i, r, "windowed_cover_store", k, a, b) for i, r, k, a, b in asked],
+                                "request_id long, route string, store string, key string, from_ms long, to_ms long")
+    act = s.activity(spark)
+
+    def found(rows):
+        return sorted((r.request_id, r.user_id, (r.window_start_ms - first) // 60_000) for r in rows.collect())
+
+    assert found(state_queries.fetch_windows(act, log)) == [(1, "u1", 0), (1, "u1", 1)] + [(2, "u1", m) for m in (0, 1, 90, 200)]
+    assert found(state_queries.fetch_all_windows(act, log)) == [(6, u, m) for u in ("u1", "u2") for m in (1, 90)]
+    nobody = Topics().visit(0, "/other").activity(spark)
+    assert state_queries.fetch_windows(nobody, log).count() == 0
