@@ -218,48 +218,82 @@ def _around_centres(close: DataFrame, groups: DataFrame, reach: DataFrame) -> Da
 def _links_past_centres(pairs: DataFrame, percent: int) -> DataFrame:
     """Links of sets outside a group with its centre ``a`` and with all sets around it.
 
-    A set x differs from the centre h in D(x): what is gone and what is fresh. Then x and y
-    differ in |D(x)| + |D(y)| - 2 |D(x) & D(y)| elements, of which a link allows
-    r (|x| + |y|), where r = (100 - percent) / (100 + percent). Linked x and y have
-    either fresh elements in common, or only gone ones. In the second case, for an x
-    that isn't linked to the centre,
-
-    * |D(x)| - r (|x| + |h|), its excess, is at most (1 - r) (|h| - |y|), and
-    * more than (|D(y)| - r (|y| - |h|)) / 2 of what is gone from y is gone from x too,
-      so one of those is among the rarest of y, of which only so many can be left out.
+    A set x differs from the centre h in D(x), elements that only one of them has. Then
+    x and y differ in |D(x)| + |D(y)| - 2 |D(x) & D(y)| elements, of which a link allows
+    r (|x| + |y|), where r = (100 - percent) / (100 + percent). So for a link of y with an
+    x that isn't linked to the centre, D(x) and D(y) share
+
+    * more than (|D(y)| - r (|y| - |h|)) / 2 elements, since |D(x)| > r (|x| + |h|), and
+    * at least |D(x)| - (100 / percent - 1) |x|, since |D(y)| isn't less than what is shared.
+
+    Where so many are shared, one of them is among the rarest of either set, of which only
+    the others can be left out. An edit that many copies have in common thus counts only
+    for copies that have little else. And where the first of the shared ones, by rarity,
+    stands late in D(x), too few can follow: from there on, D(x) must have half the sum of
+    both sets' excess, |D(x)| - r |x|, which bounds the excess of y.
     """
     ratio = (100 - percent) / (100 + percent)
     slack = 1e-6
-    n = F.size("gone") + F.size("fresh")
-    around = written(pairs.select(
+    n = F.size("apart")
+    shared_y = F.floor((n - ratio * (F.col("size") - F.col("hub_size"))) / 2 - slack) + 1
+    shared_x = F.ceil(n - (100 / percent - 1) * F.col("size") - slack)
+    rare = lambda shared: F.greatest(n - F.greatest(shared, F.lit(1)) + 1, F.lit(0)).cast("int")
+    around = pairs.select(
         F.col("a").alias("hub"), F.col("b").alias("node"), "own", "outside", F.size("a_set").alias("hub_size"),
-        F.size("b_set").alias("size"), F.array_except("a_set", "b_set").alias("gone"),
-        F.array_except("b_set", "a_set").alias("fresh")).select(
-            "*", _linked(F.col("hub_size") + F.col("size"), n, percent).alias("linked"),
-            (n - ratio * (F.col("size") + F.col("hub_size")) - slack).alias("excess"),
-            ((1 - ratio) * (F.col("hub_size") - F.col("size")) + slack).alias("room"),
-            (F.floor((n - ratio * (F.col("size") - F.col("hub_size"))) / 2 - slack) + 1).alias("least")), "around-centres")
-    loose = around.where("outside and not linked")
-
-    def elements(rows: DataFrame, kind: str, node: str, *more: str) -> DataFrame:
-        return rows.select("hub", F.col("node").alias(node), *more, F.explode(kind).alias("element"))
-
-    other_group = "x_own <> y_own"
-    x_own, y_own = F.col("own").alias("x_own"), F.col("own").alias("y_own")
-    fresh = elements(loose, "fresh", "x", x_own).join(elements(around, "fresh", "y", y_own), ["hub", "element"]).where(other_group)
-    smaller = around.where((F.col("room") > 0.5) & (F.size("gone") >= F.col("least")))
-    often = elements(around, "gone", "node").groupBy("hub", "element").agg(F.count(F.lit(1)).alias("times"))
-    rarest = (elements(smaller, "gone", "y", y_own, "room", (F.size("gone") - F.col("least") + 1).cast("int").alias("first"))
-              .join(often, ["hub", "element"]).groupBy("hub", "y", "y_own", "room", "first")
-              .agg(F.array_sort(F.collect_list(F.struct("times", "element"))).alias("found"))
-              .select("hub", "y", "y_own", "room", F.explode(F.slice("found", F.lit(1), F.col("first"))).alias("e"))
-              .select("hub", "y", "y_own", "room", F.col("e.element").alias("element")))
-    gone = elements(loose, "gone", "x", x_own, "excess").join(rarest, ["hub", "element"]).where(f"excess <= room and {other_group}")
-    candidates = fresh.select("hub", "x", "y").union(gone.select("hub", "x", "y")).where("x <> y").distinct()
-    one, other = (around.select("hub", F.col("node").alias(x), F.col("size").alias(f"{x}_size"),
-                                F.concat("gone", "fresh").alias(f"{x}_apart")) for x in "xy")
-    apart = F.size("x_apart") + F.size("y_apart") - 2 * F.size(F.array_intersect("x_apart", "y_apart"))
-    found = (candidates.join(one, ["hub", "x"]).join(other, ["hub", "y"])
-             .where(_linked(F.col("x_size") + F.col("y_size"), apart, percent))
-             .select(F.col("x").alias("a"), F.col("y").alias("b")))
+        F.size("b_set").alias("size"), F.concat(F.array_except("a_set", "b_set"), F.array_except("b_set", "a_set")).alias("apart"))
+    around = around.withColumn("linked", _linked(F.col("hub_size") + F.col("size"), n, percent))
+    around = around.withColumn("excess", n - ratio * F.col("size"))
+    around = written(around.select("*", F.when(F.col("outside") & ~F.col("linked"), rare(shared_x)).otherwise(0).alias("rare_x"),
+                                   rare(shared_y).alias("rare_y")), "around-centres")
+
+    marks = written(_rare_marks(around), "rare-marks")
+    first = F.col("first").alias("x"), F.col("node").alias("y")
+    met = written(_confirmed(marks.where("own <> first_own").select("hub", *first), around, percent), "links-by-mark")
+    near = marks.join(met.select("hub", F.col("x").alias("first"), F.col("y").alias("node"), F.lit(True).alias("met")),
+                      ["hub", "first", "node"], "left")
+    near = near.withColumn("far", F.col("met").isNull() & (F.col("own") != F.col("first_own")))
+    # Sets linked to the first one of their mark are linked to each other through it.
+    def side(x: str, which: str) -> DataFrame:
+        named = [F.col(c).alias(f"{x}_{c}") for c in ("own", "excess", "most")]
+        return near.where(f"as_{x} and {which}").select("hub", "element", F.col("node").alias(x), *named)
+
+    fits = "x_own <> y_own and x_excess <= y_most and y_excess <= x_most"
+    rest = [side("x", one).join(side("y", other), ["hub", "element"]).where(fits).select("hub", "x", "y")
+            for one, other in (("far", "true"), ("not far", "far"))]
+    found = met.union(_confirmed(rest[0].union(rest[1]), around, percent)).select(F.col("x").alias("a"), F.col("y").alias("b"))
     return found.union(around.where("outside and linked").select("hub", "node"))
+
+
+def _rare_marks(around: DataFrame) -> DataFrame:
+    """The rarest differences of each set from its centre that sets of other groups have
+    too: (hub, element, node, own), whether they count for the set as the x or the y of a
+    link, its excess and the most that the other set's may be, and ``first``, the set with
+    the same element that is closest to the centre."""
+    about = ["hub", "node", "own", "excess", "rare_x", "rare_y"]
+    differences = around.select(*about, F.explode("apart").alias("element"))
+    often = differences.groupBy("hub", "element").agg(F.count(F.lit(1)).alias("times"))
+    ranked = (differences.join(often, ["hub", "element"]).groupBy(*about)
+              .agg(F.array_sort(F.collect_list(F.struct("times", "element"))).alias("found")))
+    rarest = ranked.select(*about, F.size("found").alias("n"), F.posexplode(
+        F.slice("found", F.lit(1), F.greatest("rare_x", "rare_y"))).alias("at", "e")).where("e.times > 1")
+    marks = written(rarest.select(
+        "hub", F.col("e.element").alias("element"), "node", "own", "n", "excess", (2 * (F.col("n") - F.col("at")) - F.col("excess") + 1e-6).alias("most"),
+        (F.col("at") < F.col("rare_x")).alias("as_x"), (F.col("at") < F.col("rare_y")).alias("as_y")), "marks")
+    least = marks.groupBy("hub", "element").agg(*[F.min(F.when(F.col(f"as_{x}"), F.col("excess"))).alias(f"least_{x}") for x in "xy"])
+    fit = marks.join(least, ["hub", "element"]).withColumns({
+        f"as_{x}": F.col(f"as_{x}") & F.coalesce(F.col(f"least_{y}") <= F.col("most"), F.lit(False)) for x, y in ("xy", "yx")})
+    fit = written(fit.where("as_x or as_y").drop("least_x", "least_y"), "fitting-marks")
+    shared = fit.groupBy("hub", "element").agg(
+        F.min_by(F.struct("node", "own"), F.struct("n", "node")).alias("f"), F.bool_or("as_x").alias("open"),
+        (F.min("own") != F.max("own")).alias("mixed")).where("open and mixed")
+    return fit.drop("n").join(shared.select("hub", "element", F.col("f.node").alias("first"), F.col("f.own").alias("first_own")),
+                              ["hub", "element"])
+
+
+def _confirmed(candidates: DataFrame, around: DataFrame, percent: int) -> DataFrame:
+    """The ``candidates`` (hub, x, y) that are linked, by what sets both apart from the hub."""
+    one, other = (around.select("hub", F.col("node").alias(x), F.col("size").alias(f"{x}_size"), F.col("apart").alias(f"{x}_apart"))
+                  for x in "xy")
+    apart = F.size("x_apart") + F.size("y_apart") - 2 * F.size(F.array_intersect("x_apart", "y_apart"))
+    return (candidates.distinct().join(one, ["hub", "x"]).join(other, ["hub", "y"])
+            .where(_linked(F.col("x_size") + F.col("y_size"), apart, percent)).select("hub", "x", "y"))

@@ -66,6 +66,26 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {r["doc_id"]: tuple(r)[1:] for r in found.collect()} == _groups(rows, 4, 80)
 
 
+def test_copies_that_share_an_edit_equal_all_pairs(spark):
+    """Three versions of one text, the later ones far from the first, each with copies of their own."""
+    rng = random.Random(8)
+    source = [f"w{i}" for i in range(100)]
+    rows = []
+    for edits in (0, 4, 5, 7):
+        version = list(source)
+        for at in range(edits):
+            version[8 + 12 * at] = f"edit{at}"
+        for _ in range(40):
+            words = list(version)
+            for _ in range(rng.randint(0, 3)):
+                words[rng.randrange(100)] = f"own{rng.randrange(9999)}"
+            rows.append(" ".join(words))
+    rng.shuffle(rows)
+    rows = list(enumerate(rows))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle=4)
+    assert {r["doc_id"]: tuple(r)[1:] for r in found.collect()} == _groups(rows, 4, 80)
+
+
 def test_near_duplicates_of_odd_rows(texts):
     found = sorted(map(tuple, near_duplicates.near_duplicates(texts).collect()), key=repr)
     assert len(found) == len(ODD_TEXTS)
