@@ -88,15 +88,23 @@ def examples(formatted: DataFrame) -> DataFrame:
 
 
 def chat_report(conversations: DataFrame) -> DataFrame:
-    """Per conversation, what its formatted text and examples hold when read back."""
+    """Per conversation, what its formatted text and examples hold when read back.
+
+    context_chars is the length of all contexts of its examples together, and
+    contexts_sha256 the digest of their own digests, in order, with nothing between.
+    """
     formatted = format_conversations(conversations)
-    replies = (examples(formatted).select("conv_id", "turn", unescape(F.col("target")).alias("target"))
-               .groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("turn", "target"))).alias("replies")))
+    replies = (examples(formatted).select("conv_id", F.struct(
+        "turn", unescape(F.col("target")).alias("target"), F.sha2("context", 256).alias("context"),
+        F.length("context").cast("long").alias("chars")).alias("reply"))
+               .groupBy("conv_id").agg(F.array_sort(F.collect_list("reply")).alias("replies"), F.sum("reply.chars").alias("chars")))
     turns = read_turns(F.col("text"))
     said = F.array_join(F.transform(turns, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    read = formatted.select("conv_id", F.size("trained").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
+    read = formatted.select("conv_id", F.size(_marked_turns(F.col("text"))).cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
                             F.length("text").cast("long").alias("formatted_chars"))
-    loss = F.coalesce(F.array_join(F.transform("replies", lambda r: r["target"]), ""), F.lit(""))
+    joined = lambda field: F.coalesce(F.array_join(F.transform("replies", lambda r: r[field]), ""), F.lit(""))
+    loss = joined("target")
     return (read.alias("f").join(replies.alias("r"), F.expr("f.conv_id <=> r.conv_id"), "left")
             .select("f.conv_id", "n_turns", "turns_sha256", F.length(loss).cast("long").alias("loss_chars"),
-                    F.sha2(loss, 256).alias("loss_sha256"), "formatted_chars"))
+                    F.sha2(loss, 256).alias("loss_sha256"), "formatted_chars",
+                    F.coalesce("chars", F.lit(0)).alias("context_chars"), F.sha2(joined("context"), 256).alias("contexts_sha256")))
