@@ -31,7 +31,7 @@ from pyspark.sql.datasource import (
     DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, Filter, In, InputPartition, IsNotNull,
     StringStartsWith, WriterCommitMessage,
 )
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from ..session import new_run_dir, written
 
@@ -226,6 +226,12 @@ def read_warc(spark: SparkSession, path: str, payload: bool = True) -> DataFrame
     return spark.read.format("warc").option("payload", str(payload).lower()).load(path)
 
 
+@F.arrow_udf(StringType())
+def _base32(digests: pa.Array) -> pa.Array:
+    """Digests in hexadecimal as WARC headers spell them."""
+    return pa.array([base64.b32encode(bytes.fromhex(d.as_py())).decode() for d in digests], pa.string())
+
+
 def page_records(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     """Records for ``pages`` (page_id, url, html), in which equal payloads of at least
     ``least_bytes`` are stored once: with the largest page_id, to which the others refer.
@@ -240,24 +246,34 @@ def page_records(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     joined = rows.join(shared.select("sha1", "first"), "sha1", "left")
     revisit = F.col("first").isNotNull() & ~F.col("first").eqNullSafe(F.col("page_id"))
 
-    @F.arrow_udf("string")
-    def base32(digests: pa.Array) -> pa.Array:
-        return pa.array(["sha1:" + base64.b32encode(bytes.fromhex(d.as_py())).decode() for d in digests])
-
     name = lambda c: F.concat(F.lit("urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")))
     return joined.select(
         name("page_id").alias("record_id"), F.when(revisit, "revisit").otherwise("response").alias("type"),
-        F.col("url").alias("target_uri"), F.when(revisit, name("first")).alias("refers_to"), base32("sha1").alias("payload_digest"),
+        F.col("url").alias("target_uri"), F.when(revisit, name("first")).alias("refers_to"), F.concat(F.lit("sha1:"), _base32("sha1")).alias("payload_digest"),
         bytes_.alias("payload_bytes"), F.when(~revisit, F.col("payload")).alias("payload"))
 
 
 def archive_pages(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
-    """Archive ``pages`` in a new folder and read back what the archives say of each."""
+    """Archive ``pages`` in a new folder and read back what the archives hold of each."""
     spark = pages.sparkSession
     spark.dataSource.register(WarcDataSource)
     folder = f"{new_run_dir(spark, 'warc')}/archives"
     page_records(pages, least_bytes).write.format("warc").mode("append").save(folder)
+    return archived_payloads(spark, folder)
+
+
+def archived_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page in the archives of ``folder``: page_id, payload_bytes, payload_digest,
+    record_type and refers_to.
+
+    Length and digest of a response are those of the payload that is stored. A revisit
+    has none, so its headers tell both, and only those are read.
+    """
     number = lambda c: F.nullif(F.regexp_replace(c, "^urn:page:", ""), F.lit("")).cast("long")
-    return read_warc(spark, folder, payload=False).select(
-        number("record_id").alias("page_id"), "payload_bytes", F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"),
-        F.col("type").alias("record_type"), number("refers_to").alias("refers_to"))
+    about = lambda size, digest: (number("record_id").alias("page_id"), size.alias("payload_bytes"), digest.alias("payload_digest"),
+                                  F.col("type").alias("record_type"), number("refers_to").alias("refers_to"))
+    responses = read_warc(spark, folder).where("type = 'response'").select(
+        *about(F.octet_length("payload").cast("long"), _base32(F.sha1("payload"))))
+    revisits = read_warc(spark, folder, payload=False).where("type = 'revisit'").select(
+        *about(F.col("payload_bytes"), F.regexp_replace("payload_digest", "^sha1:", "")))
+    return responses.union(revisits)
