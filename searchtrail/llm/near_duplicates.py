@@ -132,14 +132,19 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE_WORDS, percent:
 
 def drop_near_duplicates(documents: DataFrame, shingle: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """``documents`` with one row of each group, that with the smallest doc_id. Rows
-    without an id or without words all stay."""
+    without an id or without words all stay, and so does every further column, whatever
+    its name."""
     grouped = _grouped(documents, shingle, percent).where("group is not null")
     chosen = grouped.groupBy("group").agg(F.min(F.struct("doc_id", "digest")).alias("row")).select("row.*").distinct()
-    marked = documents.withColumn("_digest", F.xxhash64("text"))
+    marked = documents.select("doc_id", "text", F.xxhash64("text").alias("digest"), F.struct(*map(_quoted, documents.columns)).alias("row"))
     free = F.col("doc_id").isNull() | ~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
-    chosen = chosen.withColumnRenamed("digest", "_digest")
-    stay = marked.where(~free).join(chosen, ["doc_id", "_digest"], "left_semi").dropDuplicates(["doc_id", "_digest"])
-    return stay.select(*documents.columns).union(documents.where(free))
+    stay = marked.where(~free).drop("text").join(chosen, ["doc_id", "digest"], "left_semi").dropDuplicates(["doc_id", "digest"])
+    return stay.select("row.*").union(documents.where(free))
+
+
+def _quoted(name: str) -> Column:
+    """The column of exactly this name, dots and quotes included."""
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
 def _links(documents: DataFrame, sets: DataFrame, labels: DataFrame, shingle: int, percent: int) -> DataFrame:

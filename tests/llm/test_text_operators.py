@@ -95,6 +95,14 @@ def test_near_duplicates_of_odd_rows(texts):
     assert sorted((r["doc_id"] for r in kept.collect()), key=str) == sorted([None, 1, 2, 3, 4, 6, 7], key=str)
 
 
+def test_further_columns_stay_when_copies_go(spark):
+    rows = [(1, "one two three four five six", "a", "b", "c"), (2, "one two three four five six", "d", "e", "f"), (3, "", "g", "h", "i")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, digest string, _digest string, `row.x` string")
+    kept = near_duplicates.drop_near_duplicates(documents)
+    assert kept.columns == documents.columns
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[2]]
+
+
 def test_decontamination_in_parts_and_at_once(spark, texts):
     items = spark.createDataFrame([(1, "two three"), (2, "x y z"), (2, "one two three four five six"), (None, "x"), (4, None)],
                                   "item_id long, text string")
