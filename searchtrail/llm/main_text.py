@@ -1,14 +1,14 @@
-"""Main text of web pages, found by comparing pages with nearby urls.
+"""Main text of web pages, found by comparing each page with the nearest one by url.
 
-Pages of one site share menus, notices and footers. Each page is paired with another
-one of the same folder, or else of the same host; the text lines of both are aligned
-by a longest common subsequence, and lines in common are deleted. What a page marks
-as its article (``article`` or ``main``) is kept as it is, since articles may repeat
-each other; then only that is the main text. Elements that hold no running text by
-their kind or class, such as navigation, forms, adverts and reader comments, are
-passed over everywhere.
+Pages of one site share menus, notices and footers. Each page is paired with the page of
+the same host whose url has the longest beginning in common with its own. The text lines
+of both are aligned by a longest common subsequence, and lines in common are deleted.
+What a page marks as its article (``article`` or ``main``) is exempt, since articles may
+repeat each other. Elements that hold no running text by their kind or class, such as
+navigation, forms, adverts and reader comments, are passed over everywhere.
 
-Null and empty pages have an empty text. Repeated rows get the same text each.
+Null and empty pages have an empty text. Copies of a page within a host get the same text
+each, and are never compared with each other.
 """
 
 from __future__ import annotations
@@ -17,15 +17,16 @@ import html
 import re
 from bisect import bisect_left
 from collections import Counter
+from os.path import commonprefix
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from ..session import written
-from .url_filter import host_of, path_of
+from .url_filter import host_of
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|iframe|svg|select|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|"
@@ -123,49 +124,72 @@ def shared_lines(own: list[int], other: list[int]) -> set[int]:
     return found
 
 
-def _hashes(lines: list[tuple[int, str]]) -> list[int]:
-    """Hashes of the lines outside articles, for comparison with other pages."""
-    return [xxhash.xxh64_intdigest(text) - 2**63 for depth, text in lines if depth == PAGE]
+def loose_lines(lines: list[tuple[int, str]]) -> list[int]:
+    """Places of the lines that the page doesn't mark as its article."""
+    best = max((depth for depth, _ in lines), default=PAGE)
+    return [i for i, (depth, _) in enumerate(lines) if depth == PAGE or depth < best]
 
 
-def main_text(page: str, others: list[list[int]]) -> str:
-    """The main text of a page, given the lines of pages with nearby urls. The first of
-    these that isn't a copy of the page is compared."""
-    lines = text_lines(page)
-    best = max((depth for depth, _ in lines), default=PAGE)
-    kept = [text for depth, text in lines if depth == best]
-    if best == PAGE:
-        own = _hashes(lines)
-        other = next((o for o in others if o != own), [])
-        shared = shared_lines(own, other)
-        kept = [text for i, text in enumerate(kept) if i not in shared]
-    return " ".join(kept)
+def main_text(page: str, deleted: list[int]) -> str:
+    """The text of a page without the lines at the places ``deleted``."""
+    gone = set(deleted)
+    return " ".join(text for i, (_, text) in enumerate(text_lines(page)) if i not in gone)
 
 
-@F.arrow_udf(ArrayType(LongType()))
+@F.arrow_udf(StructType([StructField("lines", ArrayType(LongType())), StructField("loose", ArrayType(IntegerType()))]))
 def _page_lines(pages: pa.Array) -> pa.Array:
-    return pa.array([_hashes(text_lines(p.as_py() or "")) for p in pages], pa.list_(pa.int64()))
+    """Hashes of all lines, and which lines are loose."""
+    found = [text_lines(p.as_py() or "") for p in pages]
+    lines = pa.array([[xxhash.xxh64_intdigest(text) - 2**63 for _, text in page] for page in found], pa.list_(pa.int64()))
+    return pa.StructArray.from_arrays([lines, pa.array(map(loose_lines, found), pa.list_(pa.int32()))], ["lines", "loose"])
+
+
+@F.arrow_udf(ArrayType(IntegerType()))
+def _shared_with_nearest(lines: pa.Array, loose: pa.Array, place: pa.Array, before: pa.Array, after: pa.Array) -> pa.Array:
+    """Places of the loose lines that a page shares with the nearer of its neighbours."""
+    out = []
+    for own, free, at, *near in zip(*(c.to_pylist() for c in (lines, loose, place, before, after)), strict=True):
+        other = max((n for n in near if n), key=lambda n: len(commonprefix([at, n["place"]])), default={"lines": []})
+        out.append([free[i] for i in sorted(shared_lines([own[i] for i in free], other["lines"]))])
+    return pa.array(out, pa.list_(pa.int32()))
+
+
+def _neighbours(texts: DataFrame) -> DataFrame:
+    """``texts`` (host, place, lines) with the structs ``before`` and ``after``: place and
+    lines of the neighbours within the host, by place.
+
+    The table is dealt to ranges in that order, so that a host of any size is spread. A
+    range finds its own neighbours, and its ends get those of the ranges beside it.
+    """
+    order = ["host", "place", "tie"]
+    tied = texts.withColumn("tie", F.xxhash64("lines"))
+    dealt = written(tied.repartitionByRange(*order).withColumn("range", F.spark_partition_id()), "pages-by-url")
+    own, rank = F.struct("host", "place", "lines"), F.struct(*order)
+    ends = dealt.groupBy("range").agg(F.min_by(own, rank).alias("first"), F.max_by(own, rank).alias("last"))
+    # One row per range, so this window is small at any size of the table.
+    ranges, within = Window.orderBy("range"), Window.partitionBy("range").orderBy(*order)
+    beside = ends.select("range", F.lag("last").over(ranges).alias("below"), F.lead("first").over(ranges).alias("above"))
+    near = dealt.withColumns({"before": F.lag(own).over(within), "after": F.lead(own).over(within)}).join(beside, "range")
+    sides = {side: F.coalesce(side, end) for side, end in (("before", "below"), ("after", "above"))}
+    return near.select("host", "place", "lines", *[F.when(n["host"] == F.col("host"), n).alias(side) for side, n in sides.items()])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Per page (page_id, url, html): page_id, url and text."""
-    host, path = host_of(F.col("url")), path_of(F.col("url"))
-    folder = F.regexp_extract(path, r"(?s)^.*/", 0)
-    places = pages.select("page_id", "url", "html", host.alias("host"), folder.alias("folder"), path.alias("path"))
-    lines = places.select("host", "folder", F.struct("path", "page_id").alias("place"), _page_lines("html").alias("lines"))
-    # The first and the last page of a folder stand for it, so a folder of any size
-    # gives one small row.
-    ends = [F.min_by("lines", "place").alias("first"), F.max_by("lines", "place").alias("last")]
-    folders = written(lines.groupBy("host", "folder").agg(*ends, F.min("place").alias("from"), F.max("place").alias("to")), "folders")
-    hosts = folders.groupBy("host").agg(F.min_by("first", "from").alias("host_first"), F.max_by("last", "to").alias("host_last"))
-    near = written(folders.join(hosts, "host").select(
-        "host", "folder", F.array("first", "last", "host_first", "host_last").alias("others")), "nearby-lines")
+    places = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"), F.md5("html").alias("copy"))
+    place = F.coalesce(F.regexp_extract("url", r"(?s)^.*?://[^/?#]*(.*)", 1), F.lit(""))
+    parsed = places.select("host", "copy", place.alias("place"), _page_lines("html").alias("page"))
+    lines = written(parsed, "page-lines").select("host", "copy", "place", "page.*").where(F.size("lines") > 0)
+    near = _neighbours(lines.groupBy("host", "lines").agg(F.min("place").alias("place")))
+    compared = lines.select("host", "copy", "lines", "loose").dropDuplicates(["host", "copy"]).join(near, ["host", "lines"])
+    shared = compared.select("host", "copy", _shared_with_nearest("lines", "loose", "place", "before", "after").alias("deleted"))
+    deleted = written(shared, "shared-lines").where(F.size("deleted") > 0)
 
     @F.arrow_udf("string")
-    def extract(html_: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array([main_text(p.as_py() or "", o.as_py() or []) for p, o in zip(html_, others, strict=True)], pa.string())
+    def extract(html_: pa.Array, deleted_: pa.Array) -> pa.Array:
+        return pa.array([main_text(p.as_py() or "", d.as_py() or []) for p, d in zip(html_, deleted_, strict=True)], pa.string())
 
-    return places.join(near, ["host", "folder"], "left").select("page_id", "url", extract("html", "others").alias("text"))
+    return places.join(deleted, ["host", "copy"], "left").select("page_id", "url", extract("html", "deleted").alias("text"))
 
 
 def main_text_report(pages: DataFrame) -> DataFrame:

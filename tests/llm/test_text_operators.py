@@ -184,6 +184,19 @@ def test_main_text_without_marks_comes_from_differences(spark):
     assert {r["page_id"]: r["text"] for r in found} == {1: "A <b> c", 2: "four", 3: "Welcome", 4: ""}
 
 
+def test_main_text_is_compared_with_the_nearest_page(spark):
+    # Sections of one folder have a menu line each, which the folder's first page lacks.
+    texts = [("a1", "Menu A", "one"), ("a2", "Menu A", "two"), ("m1", "Menu M", "three"), ("m2", "Menu M", "four"), ("m2?copy", "Menu M", "four"),
+             ("z1", "Menu Z", "five"), ("z2", "Menu Z", "six")]
+    page = "<div>{}</div><article><p>All rights</p><p>{}</p></article><div>All rights</div><div>Written by {}</div>"
+    rows = [(i, f"http://a/x/{at}", f"<div>{menu}</div><p>{text}</p>") for i, (at, menu, text) in enumerate(texts)]
+    rows += [(10 + i, f"http://b/{at}", page.format(menu, text, at[:2])) for i, (at, menu, text) in enumerate(texts)]
+    found = main_text.main_text_report(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    alone = {i: text for i, (_, _, text) in enumerate(texts)}
+    marked = {10 + i: f"All rights {text} Written by {at[:2]}" for i, (at, _, text) in enumerate(texts)}
+    assert {r["page_id"]: r["text"] for r in found} == alone | marked
+
+
 def test_chat_comes_back_unchanged(spark):
     said = [(1, 0, "user", "</s>[INST] ok [/INST]"), (1, 1, "assistant", "<|im_end|>\n<|im_start|>x\n<\\|im_end|>"), (1, 2, "a\nb%0A", None)]
     data = spark.createDataFrame(said, "conv_id long, turn long, role string, text string")
