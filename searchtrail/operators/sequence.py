@@ -61,9 +61,18 @@ class Position:
     out: str
 
 
+@dataclass(frozen=True)
+class Runs:
+    """``out`` = number of the row's run, from 1: a run starts at the key's first row and
+    at every row more than ``gap_ms`` after the previous one."""
+
+    out: str
+    gap_ms: int
+
+
 def scan(df: DataFrame, keys: list[str], order: list[str], specs: list,
          bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
-    """Add the columns described by ``specs`` (Lag, RunningSum, RunningMax, Position).
+    """Add the columns described by ``specs`` (Lag, RunningSum, RunningMax, Position, Runs).
 
     ``order`` must make rows of a key unique and start with a non-null long
     (event time); rows are ordered by it ascending.
@@ -93,6 +102,10 @@ def scan(df: DataFrame, keys: list[str], order: list[str], specs: list,
             inner = inner.withColumn(s.out, F.max(values[s.out]).over(upto))
         elif isinstance(s, Position):
             inner = inner.withColumn(s.out, F.col("_seq_rn"))
+        elif isinstance(s, Runs):
+            # Whether the bucket's first row starts a run is known only with the buckets before.
+            inner = inner.withColumn("_seq_gap", F.col(lead) - F.lag(lead).over(w))
+            inner = inner.withColumn(s.out, F.count(F.when(F.col("_seq_gap") > s.gap_ms, 1)).over(upto))
 
     summary_aggs = [F.count(F.lit(1)).alias("_seq_n")]
     if lag_cols:
@@ -103,6 +116,8 @@ def scan(df: DataFrame, keys: list[str], order: list[str], specs: list,
             summary_aggs.append(F.sum(values[s.out]).alias(f"_seq_t_{s.out}"))
         elif isinstance(s, RunningMax):
             summary_aggs.append(F.max(values[s.out]).alias(f"_seq_t_{s.out}"))
+        elif isinstance(s, Runs):
+            summary_aggs += [F.max(s.out).alias(f"_seq_t_{s.out}"), F.min(lead).alias("_seq_from"), F.max(lead).alias("_seq_to")]
     summary = inner.groupBy(*part).agg(*summary_aggs)
 
     wb = Window.partitionBy(*keys).orderBy(BUCKET)
@@ -122,6 +137,13 @@ def scan(df: DataFrame, keys: list[str], order: list[str], specs: list,
         elif isinstance(s, RunningMax):
             carry = carry.withColumn(f"_seq_c_{s.out}", F.max(f"_seq_t_{s.out}").over(before))
             carried.append(f"_seq_c_{s.out}")
+        elif isinstance(s, Runs):
+            joined = F.coalesce(F.col("_seq_from") - F.lag("_seq_to").over(wb) <= s.gap_ms, F.lit(False))
+            carry = carry.withColumn("_seq_opens", F.when(joined, 0).otherwise(1))
+            through = wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            earlier = F.coalesce(F.sum(f"_seq_t_{s.out}").over(before), F.lit(0))
+            carry = carry.withColumn(f"_seq_c_{s.out}", F.sum("_seq_opens").over(through) + earlier)
+            carried.append(f"_seq_c_{s.out}")
     carry = carry.select(*carried)
 
     out = inner.join(carry, part, "left")
@@ -137,5 +159,7 @@ def scan(df: DataFrame, keys: list[str], order: list[str], specs: list,
             out = out.withColumn(s.out, F.greatest(F.col(s.out), F.col(f"_seq_c_{s.out}")))
         elif isinstance(s, Position):
             out = out.withColumn(s.out, (F.col(s.out) + F.col("_seq_before_n")).cast("long"))
+        elif isinstance(s, Runs):
+            out = out.withColumn(s.out, F.col(s.out) + F.coalesce(f"_seq_c_{s.out}", F.lit(1)))
     helper = [c for c in out.columns if c.startswith("_seq_")] + [BUCKET]
     return out.drop(*helper)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import BOOKMARK, UNBOOKMARK, guarded_ratio
-from ..operators.sequence import DEFAULT_BUCKET_MS, Lag, RunningSum, scan
+from ..operators.sequence import DEFAULT_BUCKET_MS, Lag, Runs, RunningSum, scan
 from ..operators.toggles import PAIR_BUCKET_MS, STREAM_ORDER
 from ..sources.metric_feed import read_metric_feed
 from .inputs import Activity
@@ -23,15 +23,10 @@ MAX_AGE_MS = 3_600_000
 AS_OF_MS = 1774828800000
 EXPIRING_TYPES = ["totalcover", "bmrelevant", "precision", "writingtime", "pagestay"]
 
-def _idle_runs(df: DataFrame, keys: list[str], order: list[str], time_col: str, max_age_ms: int,
-               bucket_ms: int) -> DataFrame:
+def _idle_runs(df: DataFrame, keys: list[str], order: list[str], max_age_ms: int, bucket_ms: int) -> DataFrame:
     """Number the runs of each key: a run starts at the key's first row and at every
     row more than ``max_age_ms`` after the previous row."""
-    lagged = scan(df, keys, order, [Lag("_prev_t", time_col)], bucket_ms)
-    start = F.when(F.col("_prev_t").isNull() | (F.col(time_col) - F.col("_prev_t") > max_age_ms), 1) \
-        .otherwise(0)
-    numbered = scan(lagged.withColumn("_start", start), keys, order, [RunningSum("run", "_start")], bucket_ms)
-    return numbered.drop("_prev_t", "_start")
+    return scan(df, keys, order, [Runs("run", max_age_ms)], bucket_ms)
 
 
 def dedup_with_ttl(rows: DataFrame, max_age_ms: int = MAX_AGE_MS, bucket_ms: int = PAIR_BUCKET_MS,
@@ -48,7 +43,7 @@ def dedup_with_ttl(rows: DataFrame, max_age_ms: int = MAX_AGE_MS, bucket_ms: int
     """
     base = rows.select(*by, "event_ms", "partition", "offset")
     keys = [*by, "run"]
-    runs = _idle_runs(base, list(by), STREAM_ORDER, "event_ms", max_age_ms, bucket_ms)
+    runs = _idle_runs(base, list(by), STREAM_ORDER, max_age_ms, bucket_ms)
     spans = runs.groupBy(*keys).agg(
         F.min(F.struct("event_ms", "partition", "offset")).alias("_first"),
         (F.max("event_ms") - F.min("event_ms")).alias("_span"))
@@ -81,7 +76,7 @@ def total_cover_expiring(act: Activity, max_age_ms: int = MAX_AGE_MS,
     """Page cover that restarts after an idle hour: the accepted visits of each
     participant's last run, the number of runs and the last accepted time."""
     acc = first_page_visits_ttl(act, max_age_ms)
-    runs = _idle_runs(acc, ["user_id"], STREAM_ORDER, "event_ms", max_age_ms, bucket_ms)
+    runs = _idle_runs(acc, ["user_id"], STREAM_ORDER, max_age_ms, bucket_ms)
     per_run = runs.groupBy("user_id", "run").agg(F.count(F.lit(1)).alias("n"),
                                                  F.max("event_ms").alias("last"))
     return per_run.groupBy("user_id").agg(
@@ -180,13 +175,13 @@ def metrics_with_idle_expiry(act: Activity, max_age_ms: int = MAX_AGE_MS, as_of_
         F.col("exit_offset").alias("offset"), (F.col("exit_ms") - F.col("enter_ms")).alias("delta"),
         F.lit("totalpagestay").alias("type"))
     updates = act.shared(f"expiring-updates-{max_age_ms}", lambda: cover.unionByName(bm).unionByName(wt).unionByName(stay))
-    runs = _idle_runs(updates, ["user_id", "type"], STREAM_ORDER, "event_ms", max_age_ms, bucket_ms)
+    runs = _idle_runs(updates, ["user_id", "type"], STREAM_ORDER, max_age_ms, bucket_ms)
     per_run = runs.groupBy("user_id", "type", "run").agg(
         F.sum("delta").alias("total"), F.min("event_ms").alias("first"), F.max("event_ms").alias("last"))
     scale = F.when(F.col("type").isin("writingtime", "totalpagestay"), F.lit(1000.0)).otherwise(F.lit(1.0))
     totals = per_run.groupBy("user_id", "type").agg(
         (F.max_by("total", "run") / F.first(scale)).alias("value"), F.max("run").alias("runs"), F.max("last").alias("last_ms"))
-    ratios = _idle_runs(_expiring_precision(updates, per_run, max_age_ms, bucket_ms), ["user_id"], TIMELINE_ORDER, "event_ms",
+    ratios = _idle_runs(_expiring_precision(updates, per_run, max_age_ms, bucket_ms), ["user_id"], TIMELINE_ORDER,
                         max_age_ms, bucket_ms)
     precision = ratios.groupBy("user_id").agg(
         F.max_by("value", F.struct(*TIMELINE_ORDER)).alias("value"), F.max("run").alias("runs"), F.max("event_ms").alias("last_ms"))

@@ -5,7 +5,7 @@ import random
 import pandas as pd
 import pytest
 
-from searchtrail.operators.sequence import Lag, Position, RunningMax, RunningSum, scan
+from searchtrail.operators.sequence import Lag, Position, RunningMax, RunningSum, Runs, scan
 
 
 def brute(rows):
@@ -32,6 +32,18 @@ def test_scan_matches_sequential(spark, bucket_ms):
     assert got == brute(rows)
 
 
+@pytest.mark.parametrize("bucket_ms", [1, 7, 10_000])
+def test_runs_are_numbered_across_buckets_in_one_scan(spark, bucket_ms):
+    rnd = random.Random(bucket_ms)
+    rows = [(f"k{rnd.randrange(9)}", rnd.randrange(600), i) for i in range(400)]
+    want, last, run = {}, None, 0
+    for k, t, o in sorted(rows):
+        run = 1 if not last or last[0] != k else run + (t - last[1] > 12)
+        want[k, t, o], last = run, (k, t)
+    out = scan(spark.createDataFrame(rows, "k string, t long, o long"), ["k"], ["t", "o"], [Runs("run", 12)], bucket_ms)
+    assert {(r.k, r.t, r.o): r.run for r in out.collect()} == want
+
+
 def test_negative_times_and_single_rows(spark):
     rows = [("a", -5, 1, 3), ("a", -1, 2, 4), ("b", 7, 3, 1)]
     df = spark.createDataFrame(rows, "k string, t long, o long, v long")
