@@ -67,9 +67,20 @@ def all_metric_updates(act: Activity) -> DataFrame:
 
 def current_values(updates_with_order: DataFrame) -> DataFrame:
     """The latest update per (participant, metric): a partial-aggregating max, so a
-    participant with very many updates never meets one task whole."""
+    participant with very many updates never meets one task whole.
+
+    Most updates are ticks of search timers. A timer's last tick is found first, by an
+    aggregate of numbers alone, which needs no sort.
+    """
+    ticking = F.col("type") == "firstquerytime"
+    started = (F.col("event_ms") - F.round(F.col("value") * 1000).cast("long")).alias("_started")
+    timers = updates_with_order.where(ticking).groupBy("user_id", "type", started).agg(
+        F.max("event_ms").alias("event_ms"), F.max("value").alias("value"))
+    ticks = _rows(timers.withColumn("study_id", F.lit(None).cast("string")), "firstquerytime", "event_ms", seq=False)
+    columns = ["user_id", "type", "value", "_order"]
+    rows = updates_with_order.where(~ticking).select(*columns).unionByName(ticks.select(*columns))
     latest = F.max(F.struct(F.col("_order").alias("o"), "value")).alias("_l")
-    return updates_with_order.groupBy("user_id", "type").agg(latest).select(
+    return rows.groupBy("user_id", "type").agg(latest).select(
         "user_id", "type", F.col("_l.value").alias("value"))
 
 
