@@ -8,15 +8,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import is_page_url
-from ..operators.sequence import Position, RunningSum, scan
+from ..functions.columns import KIND_RANK
+from ..operators.sequence import RunningSum, scan
+from ..operators.toggles import STREAM_ORDER
 from ..sources import sinks, topics
-from .inputs import Activity, timeline
+from .inputs import Activity
 from .metrics import (challenge_started, if_quotes, page_stay, precision_changelog,
                       relevant_bookmarks_changelog, total_cover_changelog,
                       total_page_stay_changelog, typing_gaps, writing_time_changelog)
-from .search_timer import first_query_time
-from .study import first_study, user_study, with_study, with_study_as_of
+from .search_timer import episodes_with_next, first_query_ticks, first_query_time
+from .study import SETTER, user_study, user_study_with_setter, with_study
 
 FEED_COLUMNS = ["user_id", "type", "value", "study_id", "event_ms"]
 #: A rank after those of all records, for what happens at the end of a millisecond.
@@ -133,35 +134,32 @@ def compat_updates(act: Activity) -> DataFrame:
     milliseconds; metadata captured from a bookmark, query or keystroke held the
     participant id as its study.
     """
-    ups = all_metric_updates(act)
-    swapped = F.when(F.col("type") == "pagestay", "totalpagestay") \
-        .when(F.col("type") == "totalpagestay", "pagestay").otherwise(F.col("type"))
-    ups = ups.withColumn("type", swapped).where(F.col("type") != "writingtime")
-    gaps = typing_gaps(act)
-    run = scan(gaps, ["user_id"], ["event_ms", "partition", "offset"],
-               [RunningSum("_s", "gap_ms"), Position("_i")])
-    first = run.where(F.col("_i") == 1).select("user_id", F.col("gap_ms").alias("_first"))
-    wt = run.join(first, "user_id").select(
-        "user_id", F.lit("writingtime").alias("type"),
-        (F.col("_first") + (F.col("_s") - F.col("_first")) / 1000.0).alias("value"),
-        "event_ms", "partition", "offset")
     setter = compat_study_with_setter(act)
-    wt = with_study_as_of(wt, setter, "event_ms", 0, "partition", "offset").select(*FEED_COLUMNS)
     # Every update of a record follows the one that set the study, so it carries that study.
+    parts = updates_by_metric(act.with_study(setter))
+    names = {kind: kind for kind in parts if kind not in ("writingtime", "firstquerytime")}
+    names |= {"pagestay": "totalpagestay", "totalpagestay": "pagestay"}
+    ups = [parts[kind].withColumn("type", F.lit(name)).select(*FEED_COLUMNS) for kind, name in names.items()]
     # The search timer ticks by itself and looks the study up each time.
-    tick, ups = F.col("type") == "firstquerytime", ups.drop("study_id")
-    ticks = with_study_as_of(ups.where(tick).withColumns({"partition": F.lit(0), "offset": F.lit(0).cast("long")}),
-                             setter, "event_ms", AFTER_RECORDS, "partition", "offset")
-    return with_study(ups.where(~tick), setter).select(*FEED_COLUMNS).unionByName(ticks.select(*FEED_COLUMNS)).unionByName(wt)
+    timers = episodes_with_next(act).join(setter, "user_id", "left")
+    now = F.struct(F.col("tick_ms").alias("event_ms"), F.lit(AFTER_RECORDS).alias("rank"), F.lit(0).alias("partition"),
+                   F.lit(0).cast("long").alias("offset"))
+    ticks = first_query_ticks(timers).withColumn("study_id", F.when(F.col(SETTER) <= now, F.col("study_id")))
+    gaps = typing_gaps(act)
+    first = gaps.groupBy("user_id").agg(F.min(F.struct(*STREAM_ORDER, "gap_ms"))["gap_ms"].alias("_first"))
+    run = scan(gaps, ["user_id"], STREAM_ORDER, [RunningSum("_s", "gap_ms")])
+    typed = run.join(first.join(setter, "user_id", "left"), "user_id").withColumn(
+        "value", F.col("_first") + (F.col("_s") - F.col("_first")) / 1000.0)
+    ups += [rows.withColumns({"type": F.lit(kind), "event_ms": F.col(at)}).select(*FEED_COLUMNS)
+            for rows, kind, at in ((ticks, "firstquerytime", "tick_ms"), (typed, "writingtime", "event_ms"))]
+    return reduce(DataFrame.unionByName, ups)
 
 
 def compat_study_with_setter(act: Activity) -> DataFrame:
     """First-wins study capture where bookmarks, queries and keystrokes contribute
     the participant id instead of their study."""
-    tl = timeline(act).where((F.col("kind") != "visit") | is_page_url("url"))
-    tl = tl.withColumn("study_id", F.when(F.col("kind").isin("bookmark", "query", "keystroke"),
-                                          F.col("user_id")).otherwise(F.col("study_id")))
-    return act.shared("compat-study", lambda: first_study(tl))
+    own = F.col(SETTER)["rank"].isin(*[KIND_RANK[kind] for kind in ("bookmark", "query", "keystroke")])
+    return user_study_with_setter(act).withColumn("study_id", F.when(own, F.col("user_id")).otherwise(F.col("study_id")))
 
 
 def compat_published_metrics(act: Activity) -> DataFrame:
