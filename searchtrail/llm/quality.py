@@ -20,7 +20,7 @@ score.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,7 +40,7 @@ ALIKE = (" ", "\n", ".", ",;:", "!?", "'\"`", "()[]{}", "<>/=\\", "-_")
 def _character_classes() -> np.ndarray:
     """A class for each byte: lower case, upper case, digit, beyond ASCII, control
     characters, each group of ``ALIKE``, and all other symbols."""
-    classes = np.full(256, 4)
+    classes = np.full(256, 4, dtype=np.uint8)
     classes[0x20:0x7F] = 5 + len(ALIKE)
     for kind, (low, high) in enumerate(((0x61, 0x7A), (0x41, 0x5A), (0x30, 0x39), (0x80, 0xFF))):
         classes[low:high + 1] = kind
@@ -90,7 +90,7 @@ class QualityModel:
         """The chance that a text is good, from 0 to 1."""
         @F.arrow_udf("double")
         def good(texts: pa.Array) -> pa.Array:
-            raw = [self.raw(_features(w)) for w in split_words(texts, NON_SPACE)]
+            raw = [self.raw(x) for x in _text_features(texts)]
             return pa.array(1 / (1 + np.exp(-np.clip(np.concatenate(raw or [np.zeros(0)]), -30, 30))))
 
         return good(text)
@@ -103,18 +103,25 @@ def fit_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
     described = documents.select("doc_id", _described(F.col("text")).alias("x"))
     # The features are a fraction of the texts, so those alone are shuffled to the labels.
     labelled = written(described.join(known, "doc_id").select("quality", "x"), "labelled-features")
-    whole, good = _moments(described), _moments(labelled.where("quality = 1"))
+    # Texts are described where they are added up: a second step in Python would take a second process per task.
+    whole = _moments(documents.select("text"), _text_features)
+    good = _moments(labelled.where("quality = 1").select("x"), lambda x: [_matrix(x)])
     prior = known.agg(F.avg("quality")).first()[0]
     if not whole[-1, -1] or not good[-1, -1]:
         return QualityModel(np.zeros(FEATURES), np.ones(FEATURES), np.zeros(FEATURES), 2.0)
     return _calibrated(_least_risk(whole, good, min(max(prior, 0.05), 0.98)), labelled)
 
 
+def _text_features(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The features of all texts, a slice of texts at a time."""
+    return map(_features, split_words(texts, NON_SPACE))
+
+
 def _described(text: Column) -> Column:
     """The features of each text as packed numbers."""
     @F.arrow_udf("binary")
     def described(texts: pa.Array) -> pa.Array:
-        return pa.array([row.tobytes() for w in split_words(texts, NON_SPACE) for row in _features(w)], pa.binary())
+        return pa.array([row.tobytes() for x in _text_features(texts) for row in x], pa.binary())
 
     return described(text)
 
@@ -123,22 +130,24 @@ def _matrix(x: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(x.to_pylist()), dtype=np.float32).reshape(-1, FEATURES + 1)
 
 
-def _moments(rows: DataFrame) -> np.ndarray:
+def _moments(rows: DataFrame, features: Callable[[pa.Array], Iterable[np.ndarray]]) -> np.ndarray:
     """Sums over all rows of the products of any two of: each feature times how sure it is,
-    how sure it is, and 1. Spark adds up what the tasks found, cell by cell."""
+    how sure it is, and 1. ``features`` makes the features from the only column of ``rows``.
+    Spark adds up what the tasks found, cell by cell."""
     size = FEATURES + 2
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((size, size))
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                x = _matrix(batch.slice(at, 1000)["x"]).astype(np.float64)
-                v = np.column_stack([x[:, :-1] * x[:, -1:], x[:, -1], np.ones(len(x))])
-                total += v.T @ v
+            for found in features(batch.column(0)):
+                for at in range(0, len(found), 1000):
+                    x = found[at:at + 1000].astype(np.float64)
+                    v = np.column_stack([x[:, :-1] * x[:, -1:], x[:, -1], np.ones(len(x))])
+                    total += v.T @ v
         yield pa.record_batch([pa.array(np.arange(size * size, dtype=np.int32)), pa.array(total.ravel())], ["cell", "value"])
 
     out = np.zeros(size * size)
-    for r in rows.select("x").mapInArrow(add, "cell int, value double").groupBy("cell").agg(F.sum("value").alias("value")).collect():
+    for r in rows.mapInArrow(add, "cell int, value double").groupBy("cell").agg(F.sum("value").alias("value")).collect():
         out[r["cell"]] = r["value"]
     return out.reshape(size, size)
 

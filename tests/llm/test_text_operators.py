@@ -239,3 +239,18 @@ def test_quality_is_learnt_from_every_document(spark):
     model = quality.fit_quality(documents, labels)
     pairs = {quality._CLASSES[ord(t[12])] * quality._KINDS + quality._CLASSES[ord(t[13])] for t in rare}
     assert len(pairs) == len(rare) and all(model.mean[p] > 0 for p in pairs)
+
+
+def test_quality_fit_needs_one_python_process_per_task(spark, monkeypatch):
+    documents = spark.createDataFrame([(i, f"some plain words {i}") for i in range(20)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, quality int")
+    plans, frame = [], type(documents)
+    add_up = frame.mapInArrow
+
+    def noted(self, *args):
+        plans.append(self._jdf.queryExecution().executedPlan().toString())
+        return add_up(self, *args)
+
+    monkeypatch.setattr(frame, "mapInArrow", noted)
+    quality.fit_quality(documents, labels)
+    assert plans and not any("EvalPython" in plan for plan in plans)
